@@ -1,0 +1,40 @@
+"""Shared scratch space for jobs that write intermediate or output tables."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
+
+    Jobs cut lineage and write their own tables only below this folder, so that a
+    lost executor never takes a needed file with it.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        path = spark.sparkContext.getCheckpointDir()
+    if not path:
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
+        )
+    return path.rstrip("/")
+
+
+def run_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of job ``name`` below the shared folder."""
+    return f"{shared_dir(spark)}/larder/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared space and read it back.
+
+    This cuts the lineage of iterative plans and pins results whose recomputation
+    would be non-deterministic (such as freshly assigned ids), so that a task retried
+    after an executor loss reads the same rows.
+    """
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
