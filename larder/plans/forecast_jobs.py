@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import features as feat
 from larder.operators import forecast as fc
-from larder.operators import registry, restock, stock, warehouse
+from larder.operators import changepoint, registry, restock, stock, warehouse
 from larder.plans.workspace import run_dir
 from larder.schemas import K
 from larder.sources.tables import Tables
@@ -141,3 +141,8 @@ def rollback_models(spark: SparkSession, root: str) -> DataFrame:
         "accepted",
         F.col("champion_version").cast("int").alias("champion_version"),
     )
+
+
+def changepoint_demand_models(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product models with an L1-penalised piecewise-linear trend plus weekly terms."""
+    return changepoint.changepoint_models(_series(spark, Tables(spark, root)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
     Jobs cut lineage and write their own tables only below this folder, so that a
-    lost executor never takes a needed file with it.
+    lost executor never takes a needed file with it.  On a cluster the setting is
+    required.  A local session without it (a single machine, where every task
+    shares the disk) gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor shares"
+            )
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
