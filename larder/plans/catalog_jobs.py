@@ -324,3 +324,69 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'audit')}/audit_log"
     rows.write.mode("append").parquet(path)
     return spark.read.schema(AUDIT_SCHEMA).parquet(path)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result SQL states directly
+# ---------------------------------------------------------------------------------
+
+LOAD_SUPPLIERS_SQL = """
+SELECT change_id, organization_id,
+  COALESCE(length(name) BETWEEN 1 AND 255 AND (contact_email IS NULL OR length(contact_email) <= 255), false) AS accepted
+FROM catalog_changes WHERE entity = 'SUPPLIER' AND action = 'ADD'"""
+
+LOAD_PRODUCTS_SQL = """
+WITH adds AS (
+  SELECT c.*, COALESCE(length(c.name) BETWEEN 1 AND 255 AND length(c.sku) BETWEEN 1 AND 100
+                       AND (c.unit IS NULL OR length(c.unit) <= 20), false)
+              AND NOT EXISTS (SELECT 1 FROM products p
+                              WHERE p.organization_id = c.organization_id AND p.sku = c.sku) AS eligible
+  FROM catalog_changes c WHERE entity = 'PRODUCT' AND action = 'ADD')
+SELECT change_id, organization_id, sku,
+  eligible AND change_id = MIN(CASE WHEN eligible THEN change_id END)
+                           OVER (PARTITION BY organization_id, sku) AS accepted
+FROM adds"""
+
+LOAD_RECIPE_ITEMS_SQL = """
+WITH adds AS (
+  SELECT c.*,
+    CASE WHEN c.quantity IS NULL OR c.quantity <= 0 THEN 'quantity'
+         WHEN c.finished_product_id = c.component_product_id THEN 'self_reference'
+         WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.id = c.finished_product_id
+                          AND p.organization_id = c.organization_id) THEN 'unknown_finished'
+         WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.id = c.component_product_id
+                          AND p.organization_id = c.organization_id) THEN 'unknown_component'
+    END AS reason,
+    EXISTS (SELECT 1 FROM recipe_items r WHERE r.organization_id = c.organization_id
+            AND r.finished_product_id = c.finished_product_id
+            AND r.component_product_id = c.component_product_id) AS stored
+  FROM catalog_changes c WHERE entity = 'RECIPE_ITEM' AND action = 'ADD'),
+firsts AS (
+  SELECT *, MIN(CASE WHEN reason IS NULL AND NOT stored THEN change_id END)
+            OVER (PARTITION BY organization_id, finished_product_id, component_product_id) AS first_id
+  FROM adds)
+SELECT change_id, COALESCE(reason IS NULL AND NOT stored AND change_id = first_id, false) AS accepted,
+  CASE WHEN reason IS NOT NULL THEN reason
+       WHEN stored OR change_id <> first_id THEN 'duplicate' END AS reason
+FROM firsts"""
+
+RECIPE_LISTING_SQL = """
+SELECT r.organization_id, r.finished_product_id,
+  CAST(row_number() OVER (PARTITION BY r.organization_id, r.finished_product_id ORDER BY r.id) AS INT) AS position,
+  r.id AS recipe_item_id, r.component_product_id,
+  p.name || ' (' || COALESCE(p.sku, 'None') || ')' AS label, r.quantity
+FROM recipe_items r LEFT JOIN products p
+  ON p.id = r.component_product_id AND p.organization_id = r.organization_id"""
+
+CREATE_ORDERS_SQL = """
+WITH creates AS (SELECT * FROM order_requests WHERE action = 'CREATE'),
+bad AS (
+  SELECT DISTINCT c.request_id FROM creates c, unnest(c.lines) AS u(line)
+  WHERE NOT COALESCE(line.quantity > 0 AND (line.unit_cost IS NULL OR line.unit_cost >= 0)
+        AND EXISTS (SELECT 1 FROM products p WHERE p.id = line.product_id
+                    AND p.organization_id = c.organization_id), false))
+SELECT c.request_id,
+  EXISTS (SELECT 1 FROM suppliers s WHERE s.id = c.supplier_id AND s.organization_id = c.organization_id)
+  AND c.request_id NOT IN (SELECT request_id FROM bad) AS accepted,
+  CAST(COALESCE(len(c.lines), 0) AS INT) AS line_count
+FROM creates c"""

@@ -355,3 +355,39 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("status") == "success", 1)).alias("rows_succeeded"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("rows_failed"),
     )
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs whose result SQL states directly
+# ---------------------------------------------------------------------------------
+
+NORMALIZE_QUANTITY_SQL = """
+SELECT seq,
+  CASE WHEN quantity = 0 OR (quantity < 0 AND event_type <> 'ADJUSTMENT') THEN NULL
+       WHEN event_type IN ('PURCHASE', 'RETURN') THEN quantity
+       WHEN event_type IN ('SALE', 'WASTE', 'DAMAGE') THEN -quantity
+       ELSE quantity END AS delta,
+  NOT (quantity = 0 OR (quantity < 0 AND event_type <> 'ADJUSTMENT')) AS accepted
+FROM stock_requests
+WHERE event_type IN ('SALE','PURCHASE','ADJUSTMENT','RETURN','WASTE','DAMAGE')
+  AND quantity IS NOT NULL"""
+
+DEDUPE_EVENTS_SQL = """
+SELECT r.seq, r.organization_id, r.event_id,
+  r.seq = MIN(r.seq) OVER (PARTITION BY r.organization_id, r.event_id)
+  AND NOT EXISTS (SELECT 1 FROM ledger_events l
+                  WHERE l.organization_id = r.organization_id AND l.event_id = r.event_id) AS is_new
+FROM stock_requests r WHERE r.event_id IS NOT NULL"""
+
+EXPLODE_RECIPES_SQL = """
+WITH parents AS (
+  SELECT r.* FROM stock_requests r
+  JOIN products p ON p.id = r.product_id AND p.organization_id = r.organization_id
+  WHERE r.event_type = 'SALE' AND r.quantity > 0 AND length(r.event_id) BETWEEN 1 AND 100)
+SELECT seq, event_id, product_id, 'SALE' AS event_type, -quantity AS delta, false AS is_component
+FROM parents
+UNION ALL
+SELECT p.seq, p.event_id || ':component:' || CAST(ri.component_product_id AS VARCHAR),
+       ri.component_product_id, 'SALE', -(ri.quantity * p.quantity), true
+FROM parents p JOIN recipe_items ri
+  ON ri.finished_product_id = p.product_id AND ri.organization_id = p.organization_id"""

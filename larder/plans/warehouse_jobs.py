@@ -310,3 +310,226 @@ def top_products_by_demand(spark: SparkSession, root: str) -> DataFrame:
     """Each tenant's ten best sellers over the last 28 days."""
     t = Tables(spark, root)
     return reports.top_products_by_demand(feat.daily_features(_fact(t)), t.products)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Tests run
+# each statement and compare it with the job of the same name.
+# ---------------------------------------------------------------------------------
+
+# The ledger with each id once, staged with its UTC day, and joined to products.
+FACT_EVENTS_CTE = """
+WITH led AS (SELECT DISTINCT * FROM ledger_events),
+staged AS (
+  SELECT id, event_id, product_id, event_type, quantity, created_at, organization_id,
+         strftime(timezone('UTC', created_at), '%Y-%m-%d') AS date_id
+  FROM led),
+fact AS (
+  SELECT s.event_id, s.product_id, s.date_id, s.event_type, s.quantity, s.created_at,
+         s.organization_id
+  FROM staged s JOIN products p ON s.product_id = p.id AND s.organization_id = p.organization_id)
+"""
+
+STAGE_EVENTS_SQL = FACT_EVENTS_CTE + "SELECT * FROM staged"
+
+FACT_EVENTS_SQL = FACT_EVENTS_CTE + "SELECT * FROM fact"
+
+DAILY_DELTA_SQL = FACT_EVENTS_CTE + """
+SELECT organization_id, product_id, date_id, CAST(SUM(quantity) AS BIGINT) AS daily_delta
+FROM fact GROUP BY ALL"""
+
+EVENT_TYPE_BREAKDOWN_SQL = FACT_EVENTS_CTE + """
+SELECT event_type, COUNT(*) AS event_count, CAST(SUM(quantity) AS BIGINT) AS total_quantity,
+       CAST(row_number() OVER (ORDER BY COUNT(*) DESC, event_type) AS INT) AS rank
+FROM fact GROUP BY event_type"""
+
+RUNNING_BALANCE_SQL = FACT_EVENTS_CTE + """
+SELECT organization_id, product_id, event_id, created_at, date_id, quantity,
+       CAST(SUM(quantity) OVER (PARTITION BY organization_id, product_id ORDER BY date_id)
+            AS BIGINT) AS running_balance
+FROM fact"""
+
+TENANT_DAILY_ACTIVITY_SQL = FACT_EVENTS_CTE + """
+SELECT organization_id, date_id, event_type, COUNT(*) AS event_count,
+       CAST(SUM(quantity) AS BIGINT) AS total_quantity
+FROM fact GROUP BY ALL"""
+
+INGREDIENT_USAGE_SQL = FACT_EVENTS_CTE + """
+SELECT organization_id, product_id, date_id, CAST(SUM(abs(quantity)) AS BIGINT) AS consumed,
+       COUNT(*) AS dish_sales
+FROM fact WHERE event_type = 'SALE' AND contains(event_id, ':component:') GROUP BY ALL"""
+
+DAILY_FEATURES_CTE = FACT_EVENTS_CTE + """,
+features AS (
+  SELECT organization_id, product_id, CAST(date_id AS DATE) AS date,
+    CAST(COALESCE(SUM(CASE WHEN event_type IN ('SALE','DAMAGE','WASTE') THEN abs(quantity) END), 0) AS BIGINT) AS units_sold,
+    CAST(COALESCE(SUM(CASE WHEN event_type IN ('PURCHASE','RETURN') THEN quantity END), 0) AS BIGINT) AS units_purchased,
+    CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS net_delta
+  FROM fact GROUP BY ALL)
+"""
+
+DAILY_FEATURES_SQL = DAILY_FEATURES_CTE + "SELECT * FROM features"
+
+ROLLING_DEMAND_SQL = DAILY_FEATURES_CTE + """
+SELECT *, AVG(units_sold) OVER (PARTITION BY organization_id, product_id ORDER BY date
+                                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg_7d
+FROM features"""
+
+WEEKDAY_DEMAND_PROFILE_SQL = DAILY_FEATURES_CTE + """
+SELECT organization_id, product_id, dayname(date) AS day_of_week, COUNT(*) AS feature_rows,
+       AVG(units_sold) AS mean_units_sold
+FROM features GROUP BY ALL"""
+
+DEMAND_QUANTILES_SQL = DAILY_FEATURES_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY organization_id, product_id ORDER BY units_sold) AS r,
+         COUNT(*) OVER (PARTITION BY organization_id, product_id) AS n
+  FROM features)
+SELECT organization_id, product_id, ANY_VALUE(n) AS feature_rows,
+       MAX(CASE WHEN r = CEIL(0.5 * n) THEN units_sold END) AS p50_units_sold,
+       MAX(CASE WHEN r = CEIL(0.9 * n) THEN units_sold END) AS p90_units_sold
+FROM ranked GROUP BY organization_id, product_id"""
+
+TOP_PRODUCTS_BY_DEMAND_SQL = DAILY_FEATURES_CTE + """,
+sold AS (
+  SELECT organization_id, product_id, CAST(SUM(units_sold) AS BIGINT) AS units_sold
+  FROM features WHERE date > (SELECT MAX(date) FROM features) - INTERVAL 28 DAY
+  GROUP BY ALL HAVING SUM(units_sold) > 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY organization_id ORDER BY units_sold DESC, product_id) AS rank
+  FROM sold)
+SELECT r.organization_id, CAST(r.rank AS INT) AS rank, r.product_id, p.name, r.units_sold
+FROM ranked r LEFT JOIN products p ON p.id = r.product_id AND p.organization_id = r.organization_id
+WHERE r.rank <= 10"""
+
+DAILY_CLOSING_STOCK_SQL = FACT_EVENTS_CTE + """,
+daily AS (SELECT organization_id, product_id, CAST(date_id AS DATE) AS d, SUM(quantity) AS s
+          FROM fact GROUP BY ALL),
+spans AS (SELECT organization_id, product_id, MIN(d) AS first_day FROM daily GROUP BY ALL),
+cal AS (
+  SELECT organization_id, product_id, CAST(unnest(generate_series(first_day,
+         (SELECT MAX(d) FROM daily), INTERVAL 1 DAY)) AS DATE) AS d
+  FROM spans)
+SELECT c.organization_id, c.product_id, strftime(c.d, '%Y-%m-%d') AS date_id,
+       CAST(COALESCE(SUM(s) OVER (PARTITION BY c.organization_id, c.product_id ORDER BY c.d), 0) AS BIGINT) AS closing_stock,
+       s IS NOT NULL AS has_events
+FROM cal c LEFT JOIN daily USING (organization_id, product_id, d)"""
+
+CHECK_UNIQUE_SQL = FACT_EVENTS_CTE + """
+SELECT organization_id, event_id, COUNT(*) AS row_count FROM fact
+WHERE event_id IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1"""
+
+CHECK_NOT_NULL_SQL = FACT_EVENTS_CTE + """
+SELECT 'event_id' AS column_name, organization_id, event_id, product_id, created_at FROM fact WHERE event_id IS NULL
+UNION ALL
+SELECT 'product_id', organization_id, event_id, product_id, created_at FROM fact WHERE product_id IS NULL
+UNION ALL
+SELECT 'quantity', organization_id, event_id, product_id, created_at FROM fact WHERE quantity IS NULL"""
+
+CHECK_RELATIONSHIPS_SQL = FACT_EVENTS_CTE + """
+SELECT id, organization_id, product_id FROM staged
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products)"""
+
+CHECK_TENANT_BOUNDARY_SQL = FACT_EVENTS_CTE + """
+SELECT s.id, s.event_id, s.organization_id, s.product_id, p.organization_id AS product_organization_id
+FROM staged s JOIN products p ON s.product_id = p.id
+WHERE s.organization_id IS NOT NULL AND s.organization_id <> p.organization_id"""
+
+SCAN_LEDGER_SQL = """
+SELECT id, event_id, product_id, event_type, quantity, created_at, organization_id,
+       strftime(timezone('UTC', created_at), '%Y') AS year,
+       strftime(timezone('UTC', created_at), '%m') AS month,
+       strftime(timezone('UTC', created_at), '%d') AS day
+FROM (SELECT DISTINCT * FROM ledger_events)"""
+
+DIM_PRODUCTS_SQL = """
+SELECT id AS product_id, name, sku, created_at, organization_id FROM products"""
+
+CURRENT_INVENTORY_SQL = """
+WITH led AS (SELECT DISTINCT * FROM ledger_events),
+sums AS (SELECT organization_id, product_id, SUM(COALESCE(quantity, 0)) AS q
+         FROM led WHERE organization_id IS NOT NULL GROUP BY ALL)
+SELECT p.organization_id, p.id AS product_id, CAST(COALESCE(s.q, 0) AS BIGINT) AS quantity
+FROM products p LEFT JOIN sums s ON s.organization_id = p.organization_id AND s.product_id = p.id"""
+
+STOCK_AS_OF_SQL = """
+WITH led AS (SELECT DISTINCT * FROM ledger_events
+             WHERE created_at < TIMESTAMPTZ '2025-04-01 00:00:00+00'),
+sums AS (SELECT organization_id, product_id, SUM(COALESCE(quantity, 0)) AS q
+         FROM led WHERE organization_id IS NOT NULL GROUP BY ALL)
+SELECT p.organization_id, p.id AS product_id, CAST(COALESCE(s.q, 0) AS BIGINT) AS quantity
+FROM products p LEFT JOIN sums s ON s.organization_id = p.organization_id AND s.product_id = p.id"""
+
+NEGATIVE_STOCK_PRODUCTS_SQL = """
+WITH led AS (SELECT DISTINCT * FROM ledger_events),
+sums AS (SELECT organization_id, product_id, SUM(COALESCE(quantity, 0)) AS q
+         FROM led WHERE organization_id IS NOT NULL GROUP BY ALL)
+SELECT p.organization_id, p.id AS product_id, p.name, p.sku, CAST(s.q AS BIGINT) AS quantity
+FROM products p JOIN sums s ON s.organization_id = p.organization_id AND s.product_id = p.id
+WHERE s.q < 0"""
+
+REPLAY_STATE_SQL = """
+SELECT organization_id, product_id, CAST(SUM(COALESCE(quantity, 0)) AS BIGINT) AS quantity
+FROM (SELECT DISTINCT * FROM ledger_events) WHERE organization_id IS NOT NULL GROUP BY ALL"""
+
+UPDATE_STATE_SQL = REPLAY_STATE_SQL.replace(
+    "WHERE organization_id IS NOT NULL", "WHERE organization_id IS NOT NULL AND quantity IS NOT NULL"
+)
+
+REPLAY_SUMMARY_SQL = """
+SELECT organization_id, COUNT(DISTINCT id) AS events_processed,
+       COUNT(DISTINCT product_id) AS products_rebuilt
+FROM ledger_events WHERE organization_id IS NOT NULL GROUP BY organization_id"""
+
+BACKFILL_LEGACY_EVENTS_SQL = """
+SELECT id, COALESCE(event_id, 'backfill_' || CAST(id AS VARCHAR)) AS event_id,
+       CAST(COALESCE(quantity, 0) AS BIGINT) AS quantity,
+       (event_id IS NULL OR quantity IS NULL) AS repaired
+FROM (SELECT DISTINCT * FROM ledger_events)"""
+
+BACKFILL_TENANT_SQL = """
+SELECT l.id, l.product_id, COALESCE(l.organization_id, p.organization_id) AS organization_id,
+       (l.organization_id IS NULL AND p.organization_id IS NOT NULL) AS repaired
+FROM (SELECT DISTINCT * FROM ledger_events) l LEFT JOIN products p ON p.id = l.product_id"""
+
+SCOPE_TENANT_SQL = """
+SELECT l.id, l.product_id, l.event_type, l.quantity, l.created_at
+FROM (SELECT DISTINCT * FROM ledger_events) l
+JOIN products p ON p.id = l.product_id AND p.organization_id = 1
+WHERE l.organization_id = 1"""
+
+ACTIVE_TENANTS_SQL = "SELECT id AS organization_id, name FROM organizations WHERE is_active"
+
+EVENT_HISTORY_SQL = """
+WITH ev AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.organization_id, l.product_id
+                                 ORDER BY l.created_at, l.id) AS position
+  FROM (SELECT DISTINCT * FROM ledger_events) l
+  JOIN products p ON p.id = l.product_id AND p.organization_id = l.organization_id)
+SELECT organization_id, product_id, CAST(position AS INT) AS position, id, event_id, event_type,
+       quantity, created_at
+FROM ev WHERE position <= 50"""
+
+RECENT_EVENTS_SQL = """
+WITH ev AS (
+  SELECT l.*, row_number() OVER (PARTITION BY l.organization_id, l.product_id
+                                 ORDER BY l.created_at DESC, l.id DESC) AS position,
+         COUNT(*) OVER (PARTITION BY l.organization_id, l.product_id) AS total
+  FROM (SELECT DISTINCT * FROM ledger_events) l
+  JOIN products p ON p.id = l.product_id AND p.organization_id = l.organization_id)
+SELECT organization_id, product_id, CAST(position AS INT) AS position, total,
+       CAST(greatest(1, ceil(total / 20)) AS BIGINT) AS pages,
+       strftime(timezone('UTC', created_at), '%Y-%m-%d %H:%M') AS event_time,
+       event_type, quantity, event_id
+FROM ev WHERE position <= 20"""
+
+CATALOG_LISTING_SQL = """
+SELECT 'product' AS entity, organization_id,
+       CAST(row_number() OVER (PARTITION BY organization_id ORDER BY name COLLATE "binary", id) AS INT) AS position,
+       id, name, sku
+FROM products
+UNION ALL
+SELECT 'supplier', organization_id,
+       CAST(row_number() OVER (PARTITION BY organization_id ORDER BY name COLLATE "binary", id) AS INT),
+       id, name, NULL
+FROM suppliers"""
