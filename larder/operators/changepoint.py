@@ -4,8 +4,8 @@ This is the trend form of the additive forecasting model of Taylor and Letham
 ("Forecasting at Scale", The American Statistician, 2018): a linear trend whose
 slope may change at candidate points spread over the first 80% of the history, a
 Laplace prior on the changes (an L1 penalty, so most changes are exactly zero), and
-an order-3 weekly Fourier series.  Each product is fitted by proximal gradient
-descent in NumPy inside ``applyInPandas``.  Groups are one product's daily feature
+an order-3 weekly Fourier series.  Each product is fitted by coordinate descent
+in NumPy inside ``applyInPandas``.  Groups are one product's daily feature
 rows, so a group is bounded by the calendar span, not by event volume.
 """
 
@@ -25,7 +25,8 @@ CHANGEPOINT_PRIOR_SCALE = 0.05
 TREND_PRIOR_SCALE = 5.0
 SEASONALITY_PRIOR_SCALE = 10.0
 WEEKLY_ORDER = 3
-ITERATIONS = 2000
+SWEEPS = 300
+TOLERANCE = 1e-6
 
 OUTPUT_SCHEMA = (
     "organization_id BIGINT, product_id BIGINT, training_rows BIGINT, first_date DATE, "
@@ -72,16 +73,21 @@ def fit_one(days: np.ndarray, y: np.ndarray) -> dict:
     ridge = np.concatenate([sigma2 / prior_sd**2, np.zeros(hinge.shape[1])])
     beta = np.zeros(x.shape[1])
     beta[:free] = base
-    step = 1.0 / max(np.linalg.norm(x, 2) ** 2 + float(ridge.max()), 1e-12)
-    z, b_prev, momentum = beta.copy(), beta.copy(), 1.0
-    for _ in range(ITERATIONS):
-        grad = x.T @ (x @ z - ys) + ridge * z
-        b = z - step * grad
-        b[free:] = np.sign(b[free:]) * np.maximum(np.abs(b[free:]) - step * lam, 0.0)
-        nxt = (1 + np.sqrt(1 + 4 * momentum * momentum)) / 2
-        z = b + ((momentum - 1) / nxt) * (b - b_prev)
-        b_prev, momentum = b, nxt
-    beta = b_prev
+    # Coordinate descent on the normal equations (soft-thresholding the slope
+    # changes): each sweep costs O(p^2) for p columns, whatever the series length.
+    gram = x.T @ x + np.diag(ridge)
+    xty = x.T @ ys
+    penalty = np.concatenate([np.zeros(free), np.full(hinge.shape[1], lam)])
+    diag = np.diag(gram)
+    for _ in range(SWEEPS):
+        moved = 0.0
+        for j in range(len(beta)):
+            rho = xty[j] - gram[j] @ beta + diag[j] * beta[j]
+            new = np.sign(rho) * max(abs(rho) - penalty[j], 0.0) / diag[j]
+            moved = max(moved, abs(new - beta[j]))
+            beta[j] = new
+        if moved < TOLERANCE:
+            break
     yhat = (x @ beta) * scale
     return {
         "first_day": float(days[0]),

@@ -136,7 +136,7 @@ def apply_events(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     reqs = _stock_requests(t)
     lines = ledger.apply_requests(
-        reqs, t.ledger(), t.products, t.recipe_items, ["seq"], ["seq"], check_product=True
+        reqs, t.ledger_events, t.products, t.recipe_items, ["seq"], ["seq"], check_product=True
     )
     result, _ = _commit(spark, t, "apply_events", reqs, lines, ["seq"], ["seq"])
     return result.join(reqs.select("seq", "organization_id", "event_id"), "seq").select(
@@ -244,7 +244,7 @@ def _ingest_csv(spark: SparkSession, t: Tables) -> DataFrame:
     ids = ["upload_id", "row_number"]
     order = ["uploaded_at", "upload_id", "row_number"]
     lines = ledger.apply_requests(
-        reqs, t.ledger(), t.products, t.recipe_items, ids, order, check_product=False
+        reqs, t.ledger_events, t.products, t.recipe_items, ids, order, check_product=False
     )
     result, base = _commit(spark, t, "ingest_events", reqs, lines, ids, order)
     csv_uploads.rejected_uploads(t.csv_uploads).write.parquet(f"{base}/rejected_uploads")
@@ -322,7 +322,7 @@ def _ingest_webhooks(spark: SparkSession, t: Tables) -> DataFrame:
     rows = accepted_webhook_rows(t.webhook_deliveries, t.organizations)
     reqs = webhook_requests(rows, t.products)
     lines = ledger.apply_requests(
-        reqs, t.ledger(), t.products, t.recipe_items, WEBHOOK_IDS, WEBHOOK_ORDER,
+        reqs, t.ledger_events, t.products, t.recipe_items, WEBHOOK_IDS, WEBHOOK_ORDER,
         check_product=False,
     )
     result, base = _commit(spark, t, "ingest_webhooks", reqs, lines, WEBHOOK_IDS, WEBHOOK_ORDER)
