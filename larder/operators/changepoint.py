@@ -25,8 +25,9 @@ CHANGEPOINT_PRIOR_SCALE = 0.05
 TREND_PRIOR_SCALE = 5.0
 SEASONALITY_PRIOR_SCALE = 10.0
 WEEKLY_ORDER = 3
-SWEEPS = 300
-TOLERANCE = 1e-6
+SWEEPS = 100
+NOISE_ROUNDS = 3
+TOLERANCE = 1e-5
 
 OUTPUT_SCHEMA = (
     "organization_id BIGINT, product_id BIGINT, training_rows BIGINT, first_date DATE, "
@@ -42,6 +43,25 @@ def _weekly(days: np.ndarray) -> np.ndarray:
     return np.column_stack(cols)
 
 
+def _coordinate_descent(gram, xty, penalty, beta):
+    """Minimise 0.5 b'Gb - b'c + sum(penalty * |b|) by cyclic coordinate descent.
+
+    Each sweep costs O(p^2) for p columns, whatever the series length.
+    """
+    beta = beta.copy()
+    diag = np.diag(gram)
+    for _ in range(SWEEPS):
+        moved = 0.0
+        for j in range(len(beta)):
+            rho = xty[j] - gram[j] @ beta + diag[j] * beta[j]
+            new = np.sign(rho) * max(abs(rho) - penalty[j], 0.0) / diag[j]
+            moved = max(moved, abs(new - beta[j]))
+            beta[j] = new
+        if moved < TOLERANCE:
+            break
+    return beta
+
+
 def fit_one(days: np.ndarray, y: np.ndarray) -> dict:
     """Fit one series given its day numbers (days since 1970-01-01) and demand."""
     order = np.argsort(days)
@@ -68,26 +88,20 @@ def fit_one(days: np.ndarray, y: np.ndarray) -> dict:
     base = np.linalg.solve(xf.T @ xf + np.diag(1.0 / prior_sd**2), xf.T @ ys)
     resid = ys - xf @ base
     sigma2 = max(float(resid @ resid) / max(n - free, 1), 1e-6)
-    # Laplace prior on slope changes: an L1 penalty weighted by the noise level.
-    lam = sigma2 / CHANGEPOINT_PRIOR_SCALE
-    ridge = np.concatenate([sigma2 / prior_sd**2, np.zeros(hinge.shape[1])])
     beta = np.zeros(x.shape[1])
     beta[:free] = base
-    # Coordinate descent on the normal equations (soft-thresholding the slope
-    # changes): each sweep costs O(p^2) for p columns, whatever the series length.
-    gram = x.T @ x + np.diag(ridge)
     xty = x.T @ ys
-    penalty = np.concatenate([np.zeros(free), np.full(hinge.shape[1], lam)])
-    diag = np.diag(gram)
-    for _ in range(SWEEPS):
-        moved = 0.0
-        for j in range(len(beta)):
-            rho = xty[j] - gram[j] @ beta + diag[j] * beta[j]
-            new = np.sign(rho) * max(abs(rho) - penalty[j], 0.0) / diag[j]
-            moved = max(moved, abs(new - beta[j]))
-            beta[j] = new
-        if moved < TOLERANCE:
-            break
+    # The noise level and the coefficients are estimated in turn: the penalties scale
+    # with the residual variance of the previous fit (a few rounds settle it).
+    for _ in range(NOISE_ROUNDS):
+        # Laplace prior on slope changes: an L1 penalty weighted by the noise level.
+        lam = sigma2 / CHANGEPOINT_PRIOR_SCALE
+        ridge = np.concatenate([sigma2 / prior_sd**2, np.zeros(hinge.shape[1])])
+        gram = x.T @ x + np.diag(ridge)
+        penalty = np.concatenate([np.zeros(free), np.full(hinge.shape[1], lam)])
+        beta = _coordinate_descent(gram, xty, penalty, beta)
+        resid = ys - x @ beta
+        sigma2 = max(float(resid @ resid) / max(n - free, 1), 1e-6)
     yhat = (x @ beta) * scale
     return {
         "first_day": float(days[0]),
