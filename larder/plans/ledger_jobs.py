@@ -291,6 +291,12 @@ def quarantined_deliveries(deliveries: DataFrame, organizations: DataFrame) -> D
     return sig.unionByName(env)
 
 
+def webhook_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries rejected whole (bad signature or malformed envelope), with the reason."""
+    t = Tables(spark, root)
+    return quarantined_deliveries(t.webhook_deliveries, t.organizations)
+
+
 def webhook_requests(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Flattened webhook rows validated and resolved for :func:`ledger.apply_requests`."""
     field, error = row_checks(F.col("sku"), F.col("event_type"), F.col("quantity"), F.col("event_id"))
