@@ -243,3 +243,19 @@ def run_data_tests(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.col("failures").cast("bigint").alias("failures"),
         (F.col("failures") == 0).alias("passed"),
     )
+
+
+class DataTestFailure(RuntimeError):
+    """Raised when a warehouse build's data tests find failing rows."""
+
+
+def require_passing(results: DataFrame) -> DataFrame:
+    """Fail the run when any data test of :func:`run_data_tests` has failures.
+
+    Only the failing tests (a handful of rows) reach the driver for the message.
+    """
+    failing = results.where(~F.col("passed")).select("test_name", "failures").collect()
+    if failing:
+        listed = ", ".join(f"{r['test_name']}={r['failures']}" for r in failing)
+        raise DataTestFailure(f"warehouse data tests failed: {listed}")
+    return results

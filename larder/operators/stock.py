@@ -115,20 +115,21 @@ def backfill_tenant(ledger: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def repaired_ledger(ledger: DataFrame, products: DataFrame) -> DataFrame:
-    """The full ledger with keys, quantities and tenants repaired, ready to be written back."""
+def repair_keys(ledger: DataFrame) -> DataFrame:
+    """The full ledger with keyless rows given ``backfill_<id>`` and NULL quantities 0."""
+    return ledger.withColumn(
+        "event_id",
+        F.coalesce("event_id", F.concat(F.lit("backfill_"), F.col("id").cast("string"))),
+    ).withColumn("quantity", F.coalesce("quantity", F.lit(0)).cast("bigint"))
+
+
+def repair_tenants(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """The full ledger with missing tenants copied from each row's product."""
     owners = products.select(
         F.col("id").alias("product_id"), F.col("organization_id").alias("product_org")
     )
-    return ledger.join(owners, "product_id", "left").select(
-        "id",
-        F.coalesce("event_id", F.concat(F.lit("backfill_"), F.col("id").cast("string"))).alias(
-            "event_id"
-        ),
-        F.coalesce("organization_id", "product_org").alias("organization_id"),
-        "product_id",
-        "event_type",
-        F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
-        "created_by_id",
-        "created_at",
+    return (
+        ledger.join(owners, "product_id", "left")
+        .withColumn("organization_id", F.coalesce("organization_id", "product_org"))
+        .select(*ledger.columns)
     )

@@ -346,21 +346,41 @@ def ingest_webhooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Processed, succeeded and failed rows per CSV upload and per webhook delivery."""
+    """Processed, succeeded and failed rows per accepted CSV upload and per accepted delivery.
+
+    Counts come from the row outcomes; an accepted batch without data rows still gets
+    a row of zeros.  Ingredient sales are not rows of a batch and are not counted.
+    """
     t = Tables(spark, root)
-    csv = _ingest_csv(spark, t).join(
-        t.csv_uploads.select("upload_id", "organization_id"), "upload_id"
-    ).select(F.lit("csv").alias("source"), F.col("upload_id").alias("batch_id"),
-             "organization_id", "status")
-    hook = _ingest_webhooks(spark, t).join(
-        t.webhook_deliveries.select("delivery_id", "organization_id"), "delivery_id"
-    ).select(F.lit("webhook").alias("source"), F.col("delivery_id").alias("batch_id"),
-             "organization_id", "status")
-    return csv.unionByName(hook).groupBy("source", "batch_id", "organization_id").agg(
+    csv_batches = csv_uploads.upload_headers(t.csv_uploads).where(F.size("missing") == 0).select(
+        F.lit("csv").alias("source"), F.col("upload_id").alias("batch_id"), "organization_id"
+    )
+    passed = webhooks.verify_signatures(t.webhook_deliveries, t.organizations).where("passed")
+    hook_batches = (
+        webhooks.parse_envelopes(t.webhook_deliveries)
+        .where("valid")
+        .join(passed.select("delivery_id"), "delivery_id", "left_semi")
+        .select(F.lit("webhook").alias("source"), F.col("delivery_id").alias("batch_id"),
+                "organization_id")
+    )
+    csv_rows = _ingest_csv(spark, t).select(
+        F.lit("csv").alias("source"), F.col("upload_id").alias("batch_id"), "status"
+    )
+    hook_rows = _ingest_webhooks(spark, t).select(
+        F.lit("webhook").alias("source"), F.col("delivery_id").alias("batch_id"), "status"
+    )
+    counts = csv_rows.unionByName(hook_rows).groupBy("source", "batch_id").agg(
         F.count("*").alias("rows_processed"),
         F.count(F.when(F.col("status") == "success", 1)).alias("rows_succeeded"),
         F.count(F.when(F.col("status") == "failed", 1)).alias("rows_failed"),
     )
+    return csv_batches.unionByName(hook_batches).join(counts, ["source", "batch_id"], "left").select(
+        "source",
+        "batch_id",
+        "organization_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+          for c in ("rows_processed", "rows_succeeded", "rows_failed")],
+    )
 
 
 # ---------------------------------------------------------------------------------

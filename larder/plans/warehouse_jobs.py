@@ -22,6 +22,11 @@ from larder.sources.tables import Tables
 STOCK_TAKE_INSTANT = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
 
 
+def audit_rows(rows: DataFrame, path: str) -> None:
+    """Append audit rows (action, organization_id, actor_id, detail) with their time."""
+    rows.withColumn("created_at", F.current_timestamp()).write.mode("append").parquet(path)
+
+
 def _fact(t: Tables) -> DataFrame:
     return warehouse.fact_events(warehouse.stage_events(t.ledger()), t.products)
 
@@ -153,6 +158,17 @@ def replay_state(spark: SparkSession, root: str) -> DataFrame:
         .partitionBy("organization_id")
         .parquet(path)
     )
+    audit_rows(
+        stock.replay_summary(t.ledger()).select(
+            F.lit("replay").alias("action"),
+            "organization_id",
+            F.lit(None).cast("bigint").alias("actor_id"),
+            F.concat(F.lit("events_processed="), F.col("events_processed").cast("string")).alias(
+                "detail"
+            ),
+        ),
+        run_dir(spark, "audit_log"),
+    )
     return spark.read.schema(
         "product_id BIGINT, quantity BIGINT, organization_id BIGINT"
     ).parquet(path).select("organization_id", "product_id", "quantity")
@@ -176,13 +192,18 @@ def update_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_legacy_events(spark: SparkSession, root: str) -> DataFrame:
-    """Derived keys and zero quantities for legacy ledger rows."""
-    return stock.backfill_legacy_events(Tables(spark, root).ledger())
+    """Derived keys and zero quantities for legacy ledger rows; the repaired ledger is written."""
+    t = Tables(spark, root)
+    stock.repair_keys(t.ledger()).write.parquet(f"{run_dir(spark, 'ledger_repaired')}/ledger_events")
+    return stock.backfill_legacy_events(t.ledger())
 
 
 def backfill_tenant(spark: SparkSession, root: str) -> DataFrame:
-    """Tenants copied from products onto ledger rows without one."""
+    """Tenants copied from products onto ledger rows without one; the repaired ledger is written."""
     t = Tables(spark, root)
+    stock.repair_tenants(t.ledger(), t.products).write.parquet(
+        f"{run_dir(spark, 'ledger_repaired')}/ledger_events"
+    )
     return stock.backfill_tenant(t.ledger(), t.products)
 
 
@@ -218,7 +239,11 @@ def check_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
-    """Build the warehouse, then run its data tests over the stored tables."""
+    """Build the warehouse, then run its data tests over the stored tables.
+
+    Returns the report; :func:`build_and_test_warehouse` is the pipeline step that
+    fails the run when a test fails.
+    """
     t = Tables(spark, root)
     out = run_dir(spark, "warehouse")
     warehouse.materialize_warehouse(spark, t.ledger(), t.products, out).collect()
@@ -227,6 +252,11 @@ def run_data_tests(spark: SparkSession, root: str) -> DataFrame:
     return quality.run_data_tests(fact, dims)
 
 
+def build_and_test_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Pipeline step: rebuild the warehouse and stop with an error if a data test fails."""
+    return quality.require_passing(run_data_tests(spark, root))
+
+
 def reconcile_export(spark: SparkSession, root: str) -> DataFrame:
     """Export the ledger as stored (repeats included) and reconcile the lake with it."""
     t = Tables(spark, root)
@@ -267,6 +297,7 @@ def export_incremental(spark: SparkSession, root: str) -> DataFrame:
     m = lower_median(ledger, "id")
     base = run_dir(spark, "export")
     lake_root, state = f"{base}/lake", f"{base}/state"
+    audit = run_dir(spark, "audit_log")
     runs = [
         lake.export_incremental(
             spark, ledger.where(F.col("id") <= m), lake_root, state, incremental=False
@@ -274,6 +305,17 @@ def export_incremental(spark: SparkSession, root: str) -> DataFrame:
         lake.export_incremental(spark, ledger, lake_root, state, incremental=True),
         lake.export_incremental(spark, ledger, lake_root, state, incremental=True),
     ]
+    exported = [(r["rows_exported"],) for r in runs if r["rows_exported"] > 0]
+    if exported:
+        audit_rows(
+            spark.createDataFrame(exported, "n BIGINT").select(
+                F.lit("export").alias("action"),
+                F.lit(None).cast("bigint").alias("organization_id"),
+                F.lit(None).cast("bigint").alias("actor_id"),
+                F.concat(F.lit("rows_exported="), F.col("n").cast("string")).alias("detail"),
+            ),
+            audit,
+        )
     rows = [
         (i + 1, r["rows_exported"], r["partitions_written"], r["files_written"], r["mode"],
          r["checkpoint_updated"])
