@@ -179,11 +179,12 @@ def test_webhook_ingest_equals_sequential_model(spark, sf):
     assert got == model.ingest_webhooks_model(root)
 
 
-@pytest.mark.parametrize("sf", ["odd"])
-def test_guard_oversell_equals_sequential_model(spark, sf):
-    root = data_root(sf)
+@pytest.mark.parametrize("chunk_bits", [20, 3, 0])
+def test_guard_oversell_equals_sequential_model(spark, chunk_bits):
+    root = data_root("odd")
+    stored = spark.read.parquet(f"{root}/ledger_events.parquet").dropDuplicates(["id"])
     got = {r["id"]: (r["accepted"], r["balance_after"])
-           for r in ledger_jobs.guard_oversell(spark, root).collect()}
+           for r in ledger.guard_oversell(stored, chunk_bits=chunk_bits).collect()}
     assert got == model.guard_model(root)
 
 
