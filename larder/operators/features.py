@@ -53,7 +53,8 @@ def feature_store(
 
     The store is partitioned by ``organization_id`` and written with dynamic partition
     overwrite, so a rebuild replaces only the tenants it covers and readers that
-    filter on a tenant prune to its folder.
+    filter on a tenant prune to its folder.  Rows are shuffled by (tenant, product), so a
+    large tenant is written by several tasks.
     """
     if organization_id is None:
         tenants = organizations.where(F.col("is_active")).select(
@@ -63,7 +64,8 @@ def feature_store(
     else:
         rows = features.where(F.col("organization_id") == organization_id)
     (
-        rows.repartition("organization_id")
+        # Spread a large tenant over several tasks (and files in its folder).
+        rows.repartition("organization_id", "product_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("organization_id")

@@ -152,7 +152,7 @@ def replay_state(spark: SparkSession, root: str) -> DataFrame:
     state = stock.replay_state(t.ledger())
     path = run_dir(spark, "inventory_state")
     (
-        state.repartition("organization_id")
+        state.repartition("organization_id", "product_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("organization_id")

@@ -8,7 +8,7 @@ in the JVM and distributes over uploads and lines alike.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Columns an upload must name in its header (exact, case-sensitive).
@@ -32,19 +32,17 @@ def _fields(line) -> F.Column:
     )
 
 
-def _lines(uploads: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("content"), "^\ufeff", "")
-    return uploads.select(
-        "upload_id",
-        "organization_id",
-        F.posexplode(F.split(text, _LINE_BREAK)).alias("line_no", "line"),
-    )
+def _lines(content: F.Column) -> F.Column:
+    """The file's lines, a leading byte-order mark removed."""
+    return F.split(F.regexp_replace(content, "^\ufeff", ""), _LINE_BREAK)
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:
     """Per upload: its header fields and the required columns it lacks (``missing``)."""
-    header = _lines(uploads).where(F.col("line_no") == 0).select(
-        "upload_id", "organization_id", _fields(F.col("line")).alias("header")
+    header = uploads.select(
+        "upload_id",
+        "organization_id",
+        _fields(F.element_at(_lines(F.col("content")), 1)).alias("header"),
     )
     missing = F.filter(
         F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
@@ -69,16 +67,30 @@ def read_event_csv(uploads: DataFrame) -> DataFrame:
 
     Blank lines are skipped and not counted; ``row_number`` counts data lines from
     1.  Cells are never trimmed; an empty cell is NULL.  Extra columns are dropped.
+    Blank lines are filtered out of each file's line array before it is exploded, so
+    the exploded position is the row number and no window (or shuffle) is needed.
     """
-    heads = upload_headers(uploads).where(F.size("missing") == 0).select(
+    lines = _lines(F.col("content"))
+    files = uploads.select(
+        "upload_id",
+        "organization_id",
+        _fields(F.element_at(lines, 1)).alias("header"),
+        F.filter(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda x: x != "").alias(
+            "data"
+        ),
+    )
+    accepted = files.where(
+        F.forall(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), lambda c: F.array_contains("header", c))
+    ).select(
         "upload_id",
+        "organization_id",
         *[F.array_position("header", c).alias(f"pos_{c}") for c in REQUIRED_COLUMNS],
+        F.posexplode("data").alias("pos", "line"),
     )
-    data = _lines(uploads).where((F.col("line_no") > 0) & (F.col("line") != ""))
-    fields = data.join(heads, "upload_id").select(
+    fields = accepted.select(
         "upload_id",
         "organization_id",
-        "line_no",
+        (F.col("pos") + 1).cast("bigint").alias("row_number"),
         _fields(F.col("line")).alias("f"),
         *[f"pos_{c}" for c in REQUIRED_COLUMNS],
     )
@@ -87,10 +99,6 @@ def read_event_csv(uploads: DataFrame) -> DataFrame:
         v = F.try_element_at("f", F.col(f"pos_{c}").cast("int"))
         return F.when(v != "", v).alias(c)
 
-    w = Window.partitionBy("upload_id").orderBy("line_no")
     return fields.select(
-        "upload_id",
-        "organization_id",
-        F.row_number().over(w).cast("bigint").alias("row_number"),
-        *[cell(c) for c in REQUIRED_COLUMNS],
+        "upload_id", "organization_id", "row_number", *[cell(c) for c in REQUIRED_COLUMNS]
     )
