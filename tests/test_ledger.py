@@ -194,3 +194,17 @@ def test_ingest_summary_adds_up(spark):
         F.col("rows_processed") != F.col("rows_succeeded") + F.col("rows_failed")
     )
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("chunk_bits", [0, 3, 12])
+def test_split_of_hot_groups_keeps_outcomes(spark, chunk_bits):
+    """Deciding sure requests first (forced for every group) changes no outcome."""
+    root = data_root("odd")
+    t = ledger_jobs.Tables(spark, root)
+    reqs = ledger_jobs._stock_requests(t)
+    lines = ledger.apply_requests(
+        reqs, t.ledger_events, t.products, t.recipe_items, ["seq"], ["seq"],
+        chunk_bits=chunk_bits, hot_group_lines=0,
+    )
+    got = {r["seq"]: (r["status"], r["applied"]) for r in ledger.outcomes(lines, ["seq"]).collect()}
+    assert got == model.apply_events_model(root)
