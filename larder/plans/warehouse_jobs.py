@@ -49,6 +49,14 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def dim_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The date dimension over the ledger's UTC days (first to last event, inclusive)."""
+    span = warehouse.stage_events(Tables(spark, root).ledger_events).agg(
+        F.min("date_id").alias("first"), F.max("date_id").alias("last")
+    ).first()
+    return warehouse.dim_dates(spark, span["first"], span["last"])
+
+
 def fact_events(spark: SparkSession, root: str) -> DataFrame:
     """The event fact, written to the shared folder and read back."""
     path = run_dir(spark, "fact_events")
@@ -484,6 +492,17 @@ SELECT id, event_id, product_id, event_type, quantity, created_at, organization_
        strftime(timezone('UTC', created_at), '%d') AS day
 FROM (SELECT DISTINCT * FROM ledger_events)"""
 
+DIM_DATES_SQL = """
+WITH span AS (
+  SELECT MIN(CAST(timezone('UTC', created_at) AS DATE)) AS a,
+         MAX(CAST(timezone('UTC', created_at) AS DATE)) AS b
+  FROM ledger_events),
+days AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS d FROM span)
+SELECT strftime(d, '%Y-%m-%d') AS date_id, year(d) AS year, month(d) AS month,
+       day(d) AS day, quarter(d) AS quarter, dayname(d) AS day_of_week,
+       dayofweek(d) IN (0, 6) AS is_weekend
+FROM days"""
+
 DIM_PRODUCTS_SQL = """
 SELECT id AS product_id, name, sku, created_at, organization_id FROM products"""
 

@@ -30,6 +30,7 @@ CASES = {
     "check_tenant_boundary": (w.check_tenant_boundary, w.CHECK_TENANT_BOUNDARY_SQL),
     "scan_ledger": (w.scan_ledger, w.SCAN_LEDGER_SQL),
     "dim_products": (w.dim_products, w.DIM_PRODUCTS_SQL),
+    "dim_dates": (w.dim_dates, w.DIM_DATES_SQL),
     "current_inventory": (w.current_inventory, w.CURRENT_INVENTORY_SQL),
     "stock_as_of": (w.stock_as_of, w.STOCK_AS_OF_SQL),
     "negative_stock_products": (w.negative_stock_products, w.NEGATIVE_STOCK_PRODUCTS_SQL),
