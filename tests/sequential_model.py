@@ -32,9 +32,12 @@ def table(root: str, name: str) -> list[dict]:
 class Ledger:
     """Stored ledger state: balances per (tenant, product) and recorded keys."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str | None, tables: dict | None = None):
+        def rows_of(name):
+            return tables[name] if tables is not None else table(root, name)
+
         seen = {}
-        for r in table(root, "ledger_events"):
+        for r in rows_of("ledger_events"):
             seen[r["id"]] = r
         self.rows = list(seen.values())
         self.balance = defaultdict(int)
@@ -44,11 +47,11 @@ class Ledger:
                 self.balance[(r["organization_id"], r["product_id"])] += r["quantity"] or 0
                 if r["event_id"] is not None:
                     self.keys.add((r["organization_id"], r["event_id"]))
-        self.products = {(p["organization_id"], p["id"]) for p in table(root, "products")}
-        self.sku = {(p["organization_id"], p["sku"]): p["id"] for p in table(root, "products")
+        self.products = {(p["organization_id"], p["id"]) for p in rows_of("products")}
+        self.sku = {(p["organization_id"], p["sku"]): p["id"] for p in rows_of("products")
                     if p["sku"] is not None}
         self.recipes = defaultdict(list)
-        for ri in table(root, "recipe_items"):
+        for ri in rows_of("recipe_items"):
             self.recipes[(ri["organization_id"], ri["finished_product_id"])].append(
                 (ri["component_product_id"], ri["quantity"])
             )
@@ -86,11 +89,12 @@ def _key_ok(k) -> bool:
     return isinstance(k, str) and 1 <= len(k) <= 100
 
 
-def apply_events_model(root: str) -> dict:
+def apply_events_model(root: str | None, tables: dict | None = None) -> dict:
     """seq -> (status, applied) for every direct stock request."""
-    led = Ledger(root)
+    led = Ledger(root, tables)
     out = {}
-    for r in sorted(table(root, "stock_requests"), key=lambda r: r["seq"]):
+    requests = tables["stock_requests"] if tables is not None else table(root, "stock_requests")
+    for r in sorted(requests, key=lambda r: r["seq"]):
         t, q, k = r["event_type"], r["quantity"], r["event_id"]
         if t not in EVENT_TYPES or q is None or q == 0 or not _key_ok(k):
             out[r["seq"]] = ("failed", False)
