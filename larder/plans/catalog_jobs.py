@@ -9,7 +9,7 @@ from larder.operators import catalog, purchasing, stock
 from larder.operators import forecast as fc
 from larder.operators.ids import assign_ids
 from larder.plans import forecast_jobs, warehouse_jobs
-from larder.plans.workspace import materialize, run_dir
+from larder.workspace import materialize, run_dir
 from larder.sources.tables import Tables
 
 AUDIT_SCHEMA = "action STRING, organization_id BIGINT, actor_id BIGINT, detail STRING"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import forecast as fc
 from larder.operators import changepoint, registry, restock, stock, warehouse
-from larder.plans.workspace import run_dir
+from larder.workspace import run_dir
 from larder.schemas import K
 from larder.sources.tables import Tables
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import graph, ledger, stock
 from larder.operators.ids import assign_ids
-from larder.plans.workspace import materialize, run_dir
+from larder.workspace import materialize, run_dir
 from larder.schemas import EVENT_TYPES
 from larder.sources import csv_uploads, webhooks
 from larder.sources.tables import Tables

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import quality, reports, stock, warehouse
 from larder.operators.selection import lower_median
-from larder.plans.workspace import run_dir
+from larder.workspace import run_dir
 from larder.sources import lake
 from larder.sources.tables import Tables
 
