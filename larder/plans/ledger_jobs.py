@@ -239,13 +239,21 @@ def _csv_requests(t: Tables) -> DataFrame:
     )
 
 
-def _ingest_csv(spark: SparkSession, t: Tables) -> DataFrame:
+CSV_IDS = ["upload_id", "row_number"]
+CSV_ORDER = ["uploaded_at", "upload_id", "row_number"]
+
+
+def _csv_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     reqs = _csv_requests(t)
-    ids = ["upload_id", "row_number"]
-    order = ["uploaded_at", "upload_id", "row_number"]
     lines = ledger.apply_requests(
-        reqs, t.ledger_events, t.products, t.recipe_items, ids, order, check_product=False
+        reqs, t.ledger_events, t.products, t.recipe_items, CSV_IDS, CSV_ORDER, check_product=False
     )
+    return reqs, lines
+
+
+def _ingest_csv(spark: SparkSession, t: Tables) -> DataFrame:
+    ids, order = CSV_IDS, CSV_ORDER
+    reqs, lines = _csv_lines(t)
     result, base = _commit(spark, t, "ingest_events", reqs, lines, ids, order)
     csv_uploads.rejected_uploads(t.csv_uploads).write.parquet(f"{base}/rejected_uploads")
     return result.join(reqs.select(*ids, "event_id"), ids).select(
@@ -324,13 +332,18 @@ WEBHOOK_IDS = ["delivery_id", "row_number"]
 WEBHOOK_ORDER = ["received_at", "delivery_id", "row_number"]
 
 
-def _ingest_webhooks(spark: SparkSession, t: Tables) -> DataFrame:
+def _webhook_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     rows = accepted_webhook_rows(t.webhook_deliveries, t.organizations)
     reqs = webhook_requests(rows, t.products)
     lines = ledger.apply_requests(
         reqs, t.ledger_events, t.products, t.recipe_items, WEBHOOK_IDS, WEBHOOK_ORDER,
         check_product=False,
     )
+    return reqs, lines
+
+
+def _ingest_webhooks(spark: SparkSession, t: Tables) -> DataFrame:
+    reqs, lines = _webhook_lines(t)
     result, base = _commit(spark, t, "ingest_webhooks", reqs, lines, WEBHOOK_IDS, WEBHOOK_ORDER)
     quarantined_deliveries(t.webhook_deliveries, t.organizations).write.parquet(
         f"{base}/quarantine"
@@ -363,10 +376,12 @@ def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("webhook").alias("source"), F.col("delivery_id").alias("batch_id"),
                 "organization_id")
     )
-    csv_rows = _ingest_csv(spark, t).select(
+    # The row outcomes of both imports, decided as the import jobs decide them (the
+    # summary itself commits nothing).
+    csv_rows = ledger.outcomes(_csv_lines(t)[1], CSV_IDS).select(
         F.lit("csv").alias("source"), F.col("upload_id").alias("batch_id"), "status"
     )
-    hook_rows = _ingest_webhooks(spark, t).select(
+    hook_rows = ledger.outcomes(_webhook_lines(t)[1], WEBHOOK_IDS).select(
         F.lit("webhook").alias("source"), F.col("delivery_id").alias("batch_id"), "status"
     )
     counts = csv_rows.unionByName(hook_rows).groupBy("source", "batch_id").agg(
