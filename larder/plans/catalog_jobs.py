@@ -390,3 +390,56 @@ SELECT c.request_id,
   AND c.request_id NOT IN (SELECT request_id FROM bad) AS accepted,
   CAST(COALESCE(len(c.lines), 0) AS INT) AS line_count
 FROM creates c"""
+
+SUBMIT_ORDERS_SQL = """
+WITH r AS (SELECT * FROM order_requests WHERE action = 'SUBMIT'),
+j AS (
+  SELECT r.request_id, r.purchase_order_id, r.organization_id,
+    COALESCE(o.status = 'DRAFT', false) AND EXISTS (
+      SELECT 1 FROM purchase_order_lines l
+      WHERE l.purchase_order_id = r.purchase_order_id AND l.organization_id = r.organization_id
+    ) AS eligible
+  FROM r LEFT JOIN purchase_orders o ON o.id = r.purchase_order_id AND o.organization_id = r.organization_id)
+SELECT request_id, purchase_order_id,
+  COALESCE(eligible AND request_id = MIN(CASE WHEN eligible THEN request_id END)
+           OVER (PARTITION BY purchase_order_id, organization_id), false) AS accepted
+FROM j"""
+
+APPLY_ORDER_LINE_CHANGES_SQL = """
+WITH r AS (SELECT * FROM order_requests WHERE action IN ('ADD_LINE', 'UPDATE_LINE', 'REMOVE_LINE')),
+j AS (
+  SELECT r.*, o.status AS stored_status, o.id IS NOT NULL AS order_ok,
+    EXISTS (SELECT 1 FROM purchase_order_lines l WHERE l.id = r.line_id
+            AND l.purchase_order_id = r.purchase_order_id AND l.organization_id = r.organization_id) AS line_exists,
+    EXISTS (SELECT 1 FROM products p WHERE p.id = r.product_id AND p.organization_id = r.organization_id) AS prod_ok
+  FROM r LEFT JOIN purchase_orders o ON o.id = r.purchase_order_id AND o.organization_id = r.organization_id),
+k AS (
+  SELECT *, MIN(CASE WHEN action = 'REMOVE_LINE' AND line_exists AND order_ok THEN request_id END)
+            OVER (PARTITION BY purchase_order_id, line_id, organization_id) AS removed_at
+  FROM j)
+SELECT request_id, action,
+  COALESCE(order_ok AND stored_status = 'DRAFT' AND CASE
+    WHEN action = 'ADD_LINE' THEN prod_ok AND quantity > 0 AND (unit_cost IS NULL OR unit_cost >= 0)
+    WHEN action = 'UPDATE_LINE' THEN line_exists AND (removed_at IS NULL OR request_id < removed_at)
+         AND quantity > 0 AND (unit_cost IS NULL OR unit_cost >= 0)
+    ELSE line_exists AND request_id = removed_at END, false) AS accepted
+FROM k"""
+
+APPLY_RECIPE_CHANGES_SQL = """
+WITH e AS (
+  SELECT c.*, r.id IS NOT NULL AS item_exists
+  FROM catalog_changes c LEFT JOIN recipe_items r
+    ON r.id = c.target_id AND r.organization_id = c.organization_id
+  WHERE c.entity = 'RECIPE_ITEM' AND c.action IN ('UPDATE', 'DELETE')),
+d AS (SELECT target_id, organization_id, MIN(change_id) AS deleted_at
+      FROM e WHERE action = 'DELETE' AND item_exists GROUP BY ALL),
+u AS (
+  SELECT e.target_id, e.organization_id, arg_max(e.quantity, e.change_id) AS q
+  FROM e LEFT JOIN d USING (target_id, organization_id)
+  WHERE e.action = 'UPDATE' AND e.item_exists AND e.quantity > 0
+    AND (d.deleted_at IS NULL OR e.change_id < d.deleted_at)
+  GROUP BY ALL)
+SELECT r.id, r.organization_id, r.finished_product_id, r.component_product_id,
+       COALESCE(u.q, r.quantity) AS quantity
+FROM recipe_items r LEFT JOIN u ON u.target_id = r.id AND u.organization_id = r.organization_id
+WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.target_id = r.id AND d.organization_id = r.organization_id)"""

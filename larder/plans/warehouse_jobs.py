@@ -594,3 +594,51 @@ SELECT 'supplier', organization_id,
        CAST(row_number() OVER (PARTITION BY organization_id ORDER BY name COLLATE "binary", id) AS INT),
        id, name, NULL
 FROM suppliers"""
+
+CHECK_CONSTRAINTS_SQL = """
+WITH led AS (SELECT DISTINCT * FROM ledger_events)
+SELECT 'products_sku_unique' AS rule, 'products' AS table_name, p.id AS row_id FROM products p
+WHERE p.sku IS NOT NULL AND p.organization_id IS NOT NULL
+  AND (SELECT COUNT(*) FROM products q WHERE q.organization_id = p.organization_id AND q.sku = p.sku) > 1
+UNION ALL
+SELECT 'events_id_unique', 'ledger_events', id FROM (
+  SELECT id, COUNT(DISTINCT row(id, event_id, organization_id, product_id, event_type, quantity,
+                                created_by_id, created_at)) AS variants
+  FROM ledger_events GROUP BY id) WHERE variants > 1
+UNION ALL
+SELECT 'events_key_unique', 'ledger_events', id FROM led l
+WHERE organization_id IS NOT NULL AND event_id IS NOT NULL
+  AND (SELECT COUNT(*) FROM led m WHERE m.organization_id = l.organization_id AND m.event_id = l.event_id) > 1
+UNION ALL
+SELECT 'events_product_fk', 'ledger_events', id FROM led l
+WHERE product_id IS NOT NULL AND organization_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = l.product_id AND p.organization_id = l.organization_id)
+UNION ALL
+SELECT 'recipe_quantity', 'recipe_items', id FROM recipe_items WHERE quantity <= 0
+UNION ALL
+SELECT 'recipe_self', 'recipe_items', id FROM recipe_items WHERE finished_product_id = component_product_id
+UNION ALL
+SELECT 'recipe_pair_unique', 'recipe_items', id FROM recipe_items r
+WHERE (SELECT COUNT(*) FROM recipe_items s WHERE s.finished_product_id = r.finished_product_id
+       AND s.component_product_id = r.component_product_id) > 1
+UNION ALL
+SELECT 'recipe_fk', 'recipe_items', id FROM recipe_items r
+WHERE r.organization_id IS NOT NULL AND (
+  (r.finished_product_id IS NOT NULL AND NOT EXISTS (
+     SELECT 1 FROM products p WHERE p.id = r.finished_product_id AND p.organization_id = r.organization_id))
+  OR (r.component_product_id IS NOT NULL AND NOT EXISTS (
+     SELECT 1 FROM products p WHERE p.id = r.component_product_id AND p.organization_id = r.organization_id)))
+UNION ALL
+SELECT 'order_supplier_fk', 'purchase_orders', id FROM purchase_orders o
+WHERE supplier_id IS NOT NULL AND organization_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM suppliers s WHERE s.id = o.supplier_id AND s.organization_id = o.organization_id)
+UNION ALL
+SELECT 'line_quantity', 'purchase_order_lines', id FROM purchase_order_lines WHERE quantity <= 0
+UNION ALL
+SELECT 'line_order_fk', 'purchase_order_lines', id FROM purchase_order_lines l
+WHERE purchase_order_id IS NOT NULL AND organization_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.id = l.purchase_order_id AND o.organization_id = l.organization_id)
+UNION ALL
+SELECT 'line_product_fk', 'purchase_order_lines', id FROM purchase_order_lines l
+WHERE product_id IS NOT NULL AND organization_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = l.product_id AND p.organization_id = l.organization_id)"""

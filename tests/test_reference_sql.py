@@ -52,6 +52,10 @@ CASES = {
     "load_recipe_items": (cat.load_recipe_items, cat.LOAD_RECIPE_ITEMS_SQL),
     "recipe_listing": (cat.recipe_listing, cat.RECIPE_LISTING_SQL),
     "create_orders": (cat.create_orders, cat.CREATE_ORDERS_SQL),
+    "submit_orders": (cat.submit_orders, cat.SUBMIT_ORDERS_SQL),
+    "apply_order_line_changes": (cat.apply_order_line_changes, cat.APPLY_ORDER_LINE_CHANGES_SQL),
+    "apply_recipe_changes": (cat.apply_recipe_changes, cat.APPLY_RECIPE_CHANGES_SQL),
+    "check_constraints": (w.check_constraints, w.CHECK_CONSTRAINTS_SQL),
 }
 
 
