@@ -141,3 +141,40 @@ def test_stream_export_equals_write_lake(spark):
         spark, _stream(spark, src, t.ledger_events.schema), f"{base}/lake", f"{base}/ck"
     )
     assert sorted(got.select("id").collect()) == sorted(t.ledger().select("id").collect())
+
+
+def test_stream_daily_features_equal_batch_with_late_rows(spark):
+    root = data_root("odd")
+    t = Tables(spark, root)
+    # Files in arrival (id) order: late rows land after newer days were already counted.
+    src = _split_table(spark, root, "ledger_events", 4, "id")
+    base = _fresh()
+    got = streaming.stream_daily_features(
+        spark, _stream(spark, src, t.ledger_events.schema), t.products, f"{base}/out", f"{base}/ck"
+    )
+    want = warehouse_jobs.daily_features(spark, root)
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_feature_store_rebuilds_one_tenant_only(spark):
+    from pyspark.sql import functions as F
+
+    from larder.operators import features as feat
+
+    t = Tables(spark, data_root("sf0.001"))
+    fact = warehouse.fact_events(warehouse.stage_events(t.ledger()), t.products)
+    rolled = feat.rolling_demand(feat.daily_features(fact))
+    store = os.path.join(_fresh(), "features")
+    first = sorted(feat.feature_store(spark, rolled, t.organizations, store).collect())
+    # Rebuild tenant 1 from changed rows: its stored rows are replaced, others stay.
+    changed = rolled.withColumn("units_sold", F.col("units_sold") + 1000)
+    feat.feature_store(spark, changed, t.organizations, store, organization_id=1)
+    after = feat.read_feature_store(spark, store).collect()
+    assert sorted(r for r in after if r["organization_id"] != 1) == [
+        r for r in first if r["organization_id"] != 1
+    ]
+    tenant1 = [r for r in after if r["organization_id"] == 1]
+    assert tenant1 and all(r["units_sold"] >= 1000 for r in tenant1)
+    assert len(tenant1) == len([r for r in first if r["organization_id"] == 1])
+    pruned = feat.read_feature_store(spark, store, organization_id=2)
+    assert pruned.where("organization_id <> 2").count() == 0
