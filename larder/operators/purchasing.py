@@ -331,9 +331,18 @@ def apply_order_requests(
 
 
 def orders_with_lines(
-    orders: DataFrame, lines: DataFrame, suppliers: DataFrame, products: DataFrame
+    orders: DataFrame,
+    lines: DataFrame,
+    suppliers: DataFrame,
+    products: DataFrame,
+    status: str | None = None,
 ) -> DataFrame:
-    """Orders newest first per tenant with supplier name and lines nested in line-id order."""
+    """Orders newest first per tenant with supplier name and lines nested in line-id order.
+
+    ``status`` keeps only orders in that state (the filter reaches the order scan).
+    """
+    if status is not None:
+        orders = orders.where(F.col("status") == status)
     names = products.select(
         "organization_id", F.col("id").alias("product_id"), F.col("name").alias("product_name")
     )

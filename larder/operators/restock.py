@@ -49,16 +49,19 @@ def restock(forecast: DataFrame, inventory: DataFrame, days: int = 7) -> DataFra
     return out.withColumn("urgency", urgency)
 
 
-def fleet_status(products: DataFrame, inventory: DataFrame, advice: DataFrame) -> DataFrame:
+def fleet_status(
+    products: DataFrame, inventory: DataFrame, advice: DataFrame, urgency: str | None = None
+) -> DataFrame:
     """Every product by name per tenant with stock and restock advice; NO_FORECAST without a model.
 
     Advice is computed before the left join, so a product without a model keeps NULL
-    metrics rather than zeros.
+    metrics rather than zeros.  ``urgency`` keeps only products of that urgency; the
+    positions stay those of the full listing.
     """
     base = products.select("organization_id", F.col("id").alias("product_id"), "name", "sku")
     stock = inventory.select(*K, F.col("quantity").alias("stock"))
     w = Window.partitionBy("organization_id").orderBy("name", "product_id")
-    return (
+    fleet = (
         base.join(stock, K, "left")
         .join(advice.drop("current_inventory"), K, "left")
         .select(
@@ -75,6 +78,9 @@ def fleet_status(products: DataFrame, inventory: DataFrame, advice: DataFrame) -
             F.coalesce("urgency", F.lit("NO_FORECAST")).alias("urgency"),
         )
     )
+    if urgency is not None:
+        fleet = fleet.where(F.col("urgency") == urgency)
+    return fleet
 
 
 def fleet_kpis(fleet: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import catalog, purchasing, stock
+from larder.operators import catalog, purchasing, restock, stock
 from larder.operators import forecast as fc
 from larder.operators.ids import assign_ids
 from larder.plans import forecast_jobs, warehouse_jobs
@@ -247,11 +247,9 @@ def draft_orders(spark: SparkSession, root: str) -> DataFrame:
     """One-line DRAFT orders for the recommended restock quantity of requested pairs."""
     t = Tables(spark, root)
     reqs = t.order_requests.where(F.col("action") == "DRAFT_FROM_FORECAST")
-    models = fc.fit_models(forecast_jobs._series(spark, t))
+    models = fc.fit_models(forecast_jobs.series_of(spark, t))
     inventory = stock.current_inventory(t.products, t.ledger())
-    from larder.operators import restock as rs
-
-    advice = rs.restock(fc.forecast_demand(models, days=7), inventory).select(
+    advice = restock.restock(fc.forecast_demand(models, days=7), inventory).select(
         "organization_id", "product_id", "recommended_order_qty"
     )
     sup = t.suppliers.select("organization_id", F.col("id").alias("supplier_id"), F.lit(True).alias("sup_ok"))

@@ -24,7 +24,8 @@ def _stored_features(spark: SparkSession, t: Tables) -> DataFrame:
     )
 
 
-def _series(spark: SparkSession, t: Tables) -> DataFrame:
+def series_of(spark: SparkSession, t: Tables) -> DataFrame:
+    """Training series of the active tenants' stored features."""
     return fc.training_series(_stored_features(spark, t))
 
 
@@ -35,34 +36,34 @@ def feature_store(spark: SparkSession, root: str) -> DataFrame:
 
 def training_series(spark: SparkSession, root: str) -> DataFrame:
     """Training series of products with at least fourteen feature rows."""
-    return _series(spark, Tables(spark, root))
+    return series_of(spark, Tables(spark, root))
 
 
 def fit_demand_models(spark: SparkSession, root: str) -> DataFrame:
     """One trend-plus-weekday model per qualifying product, parameters as JSON."""
-    return fc.model_json(fc.fit_models(_series(spark, Tables(spark, root))))
+    return fc.model_json(fc.fit_models(series_of(spark, Tables(spark, root))))
 
 
 def fit_metrics(spark: SparkSession, root: str) -> DataFrame:
     """In-sample MAE and MAPE of every model."""
-    series = _series(spark, Tables(spark, root))
+    series = series_of(spark, Tables(spark, root))
     return fc.fit_metrics(series, fc.fit_models(series))
 
 
 def forecast_demand(spark: SparkSession, root: str) -> DataFrame:
     """Seven-day forecasts after each product's last training date."""
-    return fc.forecast_demand(fc.fit_models(_series(spark, Tables(spark, root))), days=7)
+    return fc.forecast_demand(fc.fit_models(series_of(spark, Tables(spark, root))), days=7)
 
 
 def forecast_points(spark: SparkSession, root: str) -> DataFrame:
     """Fourteen-day forecast points, clipped at zero and rounded to cents."""
-    models = fc.fit_models(_series(spark, Tables(spark, root)))
+    models = fc.fit_models(series_of(spark, Tables(spark, root)))
     return fc.forecast_points(fc.forecast_demand(models, days=14))
 
 
 def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Weekly versus trend-only MAE on each product's last seven days."""
-    return fc.holdout_backtest(_series(spark, Tables(spark, root)))
+    return fc.holdout_backtest(series_of(spark, Tables(spark, root)))
 
 
 def _advice(spark: SparkSession, t: Tables, models: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,13 +75,13 @@ def _advice(spark: SparkSession, t: Tables, models: DataFrame) -> tuple[DataFram
 def restock_advice(spark: SparkSession, root: str) -> DataFrame:
     """Demand, safety stock, order quantity, days of cover and urgency per modelled product."""
     t = Tables(spark, root)
-    return _advice(spark, t, fc.fit_models(_series(spark, t)))[1]
+    return _advice(spark, t, fc.fit_models(series_of(spark, t)))[1]
 
 
 def fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Every product by name with stock and restock advice."""
     t = Tables(spark, root)
-    inventory, advice = _advice(spark, t, fc.fit_models(_series(spark, t)))
+    inventory, advice = _advice(spark, t, fc.fit_models(series_of(spark, t)))
     return restock.fleet_status(t.products, inventory, advice)
 
 
@@ -90,7 +91,7 @@ def fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, t: Tables, registry_root: str) -> DataFrame:
-    series = _series(spark, t)
+    series = series_of(spark, t)
     models = fc.fit_models(series)
     metrics = fc.fit_metrics(series, models)
     return registry.register_models(spark, registry_root, models, metrics)
@@ -145,4 +146,4 @@ def rollback_models(spark: SparkSession, root: str) -> DataFrame:
 
 def changepoint_demand_models(spark: SparkSession, root: str) -> DataFrame:
     """Per-product models with an L1-penalised piecewise-linear trend plus weekly terms."""
-    return changepoint.changepoint_models(_series(spark, Tables(spark, root)))
+    return changepoint.changepoint_models(series_of(spark, Tables(spark, root)))
