@@ -108,7 +108,9 @@ def test_envelopes(spark):
         "{not json",
         json.dumps([ev]),
     ]
-    rows = webhooks.flatten_payloads(_deliveries(spark, [b.encode() for b in bodies])).collect()
+    # A body whose bytes are not valid UTF-8 (made up for the test) is rejected too.
+    bodies = [b.encode() for b in bodies] + [json.dumps(dict(source="s", events=[ev])).encode().replace(b'"A"', b'"\xff"')]
+    rows = webhooks.flatten_payloads(_deliveries(spark, bodies)).collect()
     assert sorted((r["delivery_id"], r["row_number"], r["event_id"], r["quantity"]) for r in rows) == [
         (1, 1, "generic:e1", 2),
         (1, 2, "generic:e1", 3),
