@@ -6,7 +6,9 @@ slope may change at candidate points spread over the first 80% of the history, a
 Laplace prior on the changes (an L1 penalty, so most changes are exactly zero), and
 an order-3 weekly Fourier series.  Each product is fitted by coordinate descent
 in NumPy inside ``applyInPandas``.  Groups are one product's daily feature
-rows, so a group is bounded by the calendar span, not by event volume.
+rows, so a group is bounded by the calendar span, not by event volume.  The series
+are spread over a fixed number of tasks first, since the work is CPU-bound while the
+data is small.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from larder.schemas import K
+from larder.workspace import task_count
 
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -26,8 +29,8 @@ TREND_PRIOR_SCALE = 5.0
 SEASONALITY_PRIOR_SCALE = 10.0
 WEEKLY_ORDER = 3
 SWEEPS = 100
-NOISE_ROUNDS = 3
-TOLERANCE = 1e-5
+NOISE_ROUNDS = 2
+TOLERANCE = 1e-4
 
 OUTPUT_SCHEMA = (
     "organization_id BIGINT, product_id BIGINT, training_rows BIGINT, first_date DATE, "
@@ -137,4 +140,5 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def changepoint_models(series: DataFrame) -> DataFrame:
     """Fit a changepoint trend plus weekly model per product of ``series`` (K, ds, y)."""
-    return series.select(*K, "ds", "y").groupBy(*K).applyInPandas(_fit_group, OUTPUT_SCHEMA)
+    spread = series.select(*K, "ds", "y").repartition(task_count(series.sparkSession), *K)
+    return spread.groupBy(*K).applyInPandas(_fit_group, OUTPUT_SCHEMA)

@@ -44,3 +44,12 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def task_count(spark: SparkSession) -> int:
+    """Number of tasks for Python-heavy steps: the session's shuffle partition count.
+
+    Those steps shuffle into exactly this many partitions, so adaptive execution does
+    not merge small-but-expensive partitions into a few tasks.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
