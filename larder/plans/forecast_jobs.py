@@ -34,9 +34,16 @@ def feature_store(spark: SparkSession, root: str) -> DataFrame:
     return _stored_features(spark, Tables(spark, root))
 
 
+def _report_skipped(spark: SparkSession, features: DataFrame) -> None:
+    """Write the products training skips, with their row counts, beside the run."""
+    fc.skipped_products(features).write.parquet(f"{run_dir(spark, 'training_report')}/skipped")
+
+
 def training_series(spark: SparkSession, root: str) -> DataFrame:
-    """Training series of products with at least fourteen feature rows."""
-    return series_of(spark, Tables(spark, root))
+    """Training series of products with at least fourteen feature rows; skipped ones are reported."""
+    stored = _stored_features(spark, Tables(spark, root))
+    _report_skipped(spark, stored)
+    return fc.training_series(stored)
 
 
 def fit_demand_models(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +98,9 @@ def fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, t: Tables, registry_root: str) -> DataFrame:
-    series = series_of(spark, t)
+    stored = _stored_features(spark, t)
+    _report_skipped(spark, stored)
+    series = fc.training_series(stored)
     models = fc.fit_models(series)
     metrics = fc.fit_metrics(series, models)
     return registry.register_models(spark, registry_root, models, metrics)
