@@ -130,6 +130,12 @@ def test_stream_apply_events_equals_batch(spark):
     want = ledger_jobs.apply_events(spark, root)
     cols = ["seq", "status", "applied"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+    # The projection kept batch by batch equals a replay of the final ledger.
+    store = streaming.CommittedLedger(spark, t.ledger_events, f"{base}/ledger")
+    from larder.sources.tables import unique_ledger
+
+    replayed = stock.replay_state(unique_ledger(store.ledger()))
+    assert sorted(store.projection().collect()) == sorted(replayed.select(*store.projection().columns).collect())
 
 
 def test_stream_export_equals_write_lake(spark):
