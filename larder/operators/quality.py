@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.schemas import K, LAKE_COLUMNS
+from larder.schemas import LAKE_COLUMNS
 
 
 def check_unique(fact: DataFrame, keys: tuple[str, ...] = ("organization_id", "event_id")) -> DataFrame:
