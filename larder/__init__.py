@@ -15,4 +15,12 @@ Layout:
 * ``streaming`` - Structured Streaming versions of the continuous jobs
 """
 
+import sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python steps (the ordered folds, union-find, model fits) run in worker processes.
+# Shipping this package's functions by value means workers need not have it installed.
+_cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
