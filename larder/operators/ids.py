@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.workspace import materialize
+
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: int, name: str = "id") -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... following ``order_cols``.
 
     Rows are range-partitioned and sorted on ``order_cols``; each task numbers its
     rows locally, and per-task offsets come from a table with one row per task
-    (bounded by the partition count, so broadcasting it is safe).  ``df`` should be
-    deterministic (for example read from stored files) so that both passes see the
-    same partitions.
+    (bounded by the partition count, so broadcasting it is safe).  Range boundaries are
+    sampled anew each time they are computed, so the locally numbered rows are stored
+    once and both the counts and the result are read from that copy.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    local = ranged.select(
+    numbered = ranged.select(
         "*",
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_mono"),
     ).withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    local = materialize(numbered, df.sparkSession, "numbered-rows")
     counts = local.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
