@@ -188,6 +188,17 @@ def test_guard_oversell_equals_sequential_model(spark, chunk_bits):
     assert got == model.guard_model(root)
 
 
+def test_guard_keeps_ids_beyond_float_precision(spark):
+    first = 2**60 + 1
+    rows = [(first, 1, 1, "PURCHASE", 5), (first + 1, 1, 1, "SALE", -9), (first + 2, 1, None, "SALE", -1),
+            (first + 3, None, 1, "PURCHASE", 2)]
+    stored = spark.createDataFrame(
+        rows, "id BIGINT, organization_id BIGINT, product_id BIGINT, event_type STRING, quantity BIGINT"
+    )
+    got = sorted(tuple(r) for r in ledger.guard_oversell(stored).collect())
+    assert got == [(first, True, 5), (first + 1, False, 5), (first + 2, False, 0), (first + 3, True, 2)]
+
+
 def test_ingest_summary_adds_up(spark):
     root = data_root("sf0.001")
     bad = ledger_jobs.ingest_summary(spark, root).where(
@@ -197,14 +208,14 @@ def test_ingest_summary_adds_up(spark):
 
 
 @pytest.mark.parametrize("chunk_bits", [0, 3, 12])
-def test_split_of_hot_groups_keeps_outcomes(spark, chunk_bits):
-    """Deciding sure requests first (forced for every group) changes no outcome."""
+def test_chunk_size_keeps_outcomes(spark, chunk_bits):
+    """However the arrival order is cut, deciding sure requests first changes no outcome."""
     root = data_root("odd")
     t = ledger_jobs.Tables(spark, root)
     reqs = ledger_jobs._stock_requests(t)
     lines = ledger.apply_requests(
         reqs, t.ledger_events, t.products, t.recipe_items, ["seq"], ["seq"],
-        chunk_bits=chunk_bits, hot_group_lines=0,
+        chunk_bits=chunk_bits,
     )
     got = {r["seq"]: (r["status"], r["applied"]) for r in ledger.outcomes(lines, ["seq"]).collect()}
     assert got == model.apply_events_model(root)
