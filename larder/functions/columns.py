@@ -74,3 +74,8 @@ def hmac_sha256_hex(ipad: Column, opad: Column, message: Column) -> Column:
     """
     inner = F.unhex(F.sha2(F.concat(ipad, message), 256))
     return F.sha2(F.concat(opad, inner), 256)
+
+
+def has_fraction(text: Column) -> Column:
+    """Whether a number written as text has a digit other than 0 after its point."""
+    return text.rlike(r"\.[0-9]*[1-9]")

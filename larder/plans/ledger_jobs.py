@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.columns import has_fraction
 from larder.operators import graph, ledger, stock
 from larder.operators.ids import assign_ids
 from larder.workspace import materialize, run_dir
@@ -17,7 +18,6 @@ from larder.schemas import EVENT_TYPES
 from larder.sources import csv_uploads, webhooks
 from larder.sources.tables import Tables
 
-SKU_NOT_FOUND = "Product with SKU '{sku}' not found"
 MAX_TEXT = 100
 
 
@@ -27,9 +27,12 @@ MAX_TEXT = 100
 
 
 def whole_quantity(text: F.Column) -> F.Column:
-    """The integer a text quantity denotes ('7', ' 7', '7.0'), else NULL."""
+    """The integer a text quantity denotes ('7', ' 7', '7.0'), else NULL.
+
+    The digits after the point are judged as text, since a cast would round them away.
+    """
     dec = F.trim(text).try_cast("decimal(38,10)")
-    return F.when(dec == F.floor(dec), dec.try_cast("bigint"))
+    return F.when((dec == F.floor(dec)) & ~has_fraction(text), dec.try_cast("bigint"))
 
 
 def _text_error(field: str, v: F.Column) -> F.Column:

@@ -128,7 +128,7 @@ def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
 def scope_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Tenant 1's own ledger rows."""
     t = Tables(spark, root)
-    return reports.scope_tenant(t.ledger(), t.products, organization_id=1)
+    return reports.scope_tenant(t.ledger(F.col("organization_id") == 1), t.products, organization_id=1)
 
 
 def active_tenants(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +151,8 @@ def negative_stock_products(spark: SparkSession, root: str) -> DataFrame:
 def stock_as_of(spark: SparkSession, root: str) -> DataFrame:
     """Stock of every product at the stock-take instant."""
     t = Tables(spark, root)
-    return stock.stock_as_of(t.products, t.ledger(), STOCK_TAKE_INSTANT)
+    before = F.col("created_at") < F.lit(STOCK_TAKE_INSTANT).cast("timestamp")
+    return stock.stock_as_of(t.products, t.ledger(before), STOCK_TAKE_INSTANT)
 
 
 def replay_state(spark: SparkSession, root: str) -> DataFrame:
@@ -190,12 +191,10 @@ def replay_summary(spark: SparkSession, root: str) -> DataFrame:
 def update_state(spark: SparkSession, root: str) -> DataFrame:
     """Fold the ledger rows after the cut-over into the projection built from those before."""
     t = Tables(spark, root)
-    ledger = t.ledger().where(
-        F.col("organization_id").isNotNull() & F.col("quantity").isNotNull()
-    )
+    counted = F.col("organization_id").isNotNull() & F.col("quantity").isNotNull()
     cut = F.lit(STOCK_TAKE_INSTANT).cast("timestamp")
-    previous = stock.replay_state(ledger.where(F.col("created_at") < cut))
-    batch = ledger.where(F.col("created_at") >= cut)
+    previous = stock.replay_state(t.ledger(counted & (F.col("created_at") < cut)))
+    batch = t.ledger(counted & (F.col("created_at") >= cut))
     return stock.update_state(previous, batch)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from larder import schemas
 
@@ -38,6 +38,11 @@ class Tables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
-    def ledger(self) -> DataFrame:
-        """The ledger with each id once."""
-        return unique_ledger(self.ledger_events)
+    def ledger(self, condition: Column | None = None) -> DataFrame:
+        """The ledger with each id once, or only its rows that meet ``condition``.
+
+        Copies of a row are identical, so the condition is applied first: it reaches the
+        scan, and only the rows that meet it are shuffled.
+        """
+        rows = self.ledger_events
+        return unique_ledger(rows if condition is None else rows.where(condition))

@@ -184,3 +184,11 @@ def test_feature_store_rebuilds_one_tenant_only(spark):
     assert len(tenant1) == len([r for r in first if r["organization_id"] == 1])
     pruned = feat.read_feature_store(spark, store, organization_id=2)
     assert pruned.where("organization_id <> 2").count() == 0
+
+
+def test_stream_reads_one_file_and_part_files_alike(spark):
+    root, parts = data_root("sf0.001"), _fresh()
+    ledger = spark.read.parquet(f"{root}/ledger_events.parquet")
+    ledger.repartition(3).write.parquet(f"{parts}/ledger_events.parquet")
+    whole = {tuple(r) for r in streaming.stream_state_job(spark, root).collect()}
+    assert whole and {tuple(r) for r in streaming.stream_state_job(spark, parts).collect()} == whole

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from larder.plans import warehouse_jobs
 from tests.conftest import data_root
 
@@ -10,9 +12,21 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_tenant_filter_reaches_the_scans(spark):
-    plan = _plan(warehouse_jobs.scope_tenant(spark, data_root("sf0.001")))
-    assert "PushedFilters: [IsNotNull(organization_id), EqualTo(organization_id,1)" in plan
+def _ledger_scans(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "FileScan" in line and "ledger_events" in line]
+
+
+@pytest.mark.parametrize(
+    "job, pushed",
+    [
+        (warehouse_jobs.scope_tenant, "EqualTo(organization_id,1)"),
+        (warehouse_jobs.stock_as_of, "LessThan(created_at,"),
+        (warehouse_jobs.update_state, "IsNotNull(quantity)"),
+    ],
+)
+def test_filters_reach_the_ledger_scan(spark, job, pushed):
+    scans = _ledger_scans(job(spark, data_root("sf0.001")))
+    assert scans and all(pushed in scan.partition("PushedFilters")[2] for scan in scans)
 
 
 def test_paging_limits_rows_before_the_shuffle(spark):

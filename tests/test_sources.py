@@ -7,6 +7,8 @@ import hashlib
 import hmac
 import json
 
+from pyspark.sql import functions as F
+
 from larder.plans import ledger_jobs
 from larder.sources import csv_uploads, webhooks
 from tests import sequential_model as model
@@ -104,6 +106,7 @@ def test_envelopes(spark):
         json.dumps({"source": "generic", "events": [ev] * 1001}),
         json.dumps({"source": "", "events": [ev]}),
         json.dumps({"source": "s", "events": [dict(ev, quantity=2.5)]}),
+        json.dumps({"source": "s", "events": [dict(ev, quantity=7.00000000001)]}),
         json.dumps({"source": "s", "events": [dict(ev, sku=5)]}),
         "{not json",
         json.dumps([ev]),
@@ -129,3 +132,10 @@ def test_envelopes_equal_python_json_on_stored_deliveries(spark):
     assert passed == {
         x["delivery_id"] for x in model.table(root, "webhook_deliveries") if model.signature_ok(x, secrets)
     }
+
+
+def test_whole_quantities_are_not_rounded(spark):
+    texts = ["7", " 7.0", "7.00000000001", "7.5", "x", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
+    got = rows.orderBy("i").select(ledger_jobs.whole_quantity(F.col("t"))).collect()
+    assert [r[0] for r in got] == [7, 7, None, None, None, None]
