@@ -57,9 +57,14 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> Dat
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={})
+        last, packed = None, b""
         for batch in batches:
-            ids = [np.array(coder.encode_ordinary(w), "<u4").tobytes() for w in batch[0].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["word", "ids"])
+            ids = []
+            for word in batch[1].to_pylist():
+                if word != last:
+                    last, packed = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
+                ids.append(packed)
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(ids, pa.binary())], ["block", "word", "ids"])
 
     def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
         ids = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist()))
@@ -67,10 +72,11 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> Dat
         packed = [b"".join(map(ids.__getitem__, words(t.as_py()))) for t in texts["text"]]
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(packed, pa.binary())})
 
-    words = rows.select("text", "block").mapInArrow(split, "block long, word string").distinct()
-    coded = words.select("word").distinct().mapInArrow(encode_words, "word string, ids binary")
+    # One shuffle brings the rows of a word together and in order, so it is encoded once.
+    words = rows.select("text", "block").mapInArrow(split, "block long, word string").repartition("word").distinct()
+    coded = words.sortWithinPartitions("word").mapInArrow(encode_words, "block long, word string, ids binary")
     return (
-        rows.groupBy("block").cogroup(words.join(coded, "word").groupBy("block"))
+        rows.groupBy("block").cogroup(coded.groupBy("block"))
         .applyInArrow(assemble, "doc_id long, ids binary")
     )
 
