@@ -54,6 +54,21 @@ def test_near_duplicates(spark, docs, no_docs):
     assert near_duplicates.near_duplicates(spark, no_docs).count() == 0
 
 
+def test_copies_linked_only_through_their_original(spark):
+    # Invented texts: each copy reaches the similarity to the original but not to the other copies.
+    original, pick = some_words(6, 400), random.Random(7)
+    copies = []
+    for i in range(300):
+        words = list(original)
+        for k in pick.sample(range(4, 396, 5), 9):
+            words[k] = f"edit{i}"
+        copies.append((i, " ".join(words)))
+    docs = spark.createDataFrame([*copies, (300, " ".join(original))], "doc_id long, text string")
+    got = near_duplicates.near_duplicates(spark, docs).collect()
+    assert len(got) == 301 and {r["component_id"] for r in got} == {0}
+    assert [r["doc_id"] for r in got if r["kept"]] == [0]
+
+
 def test_repeated_passages(spark, docs, no_docs, texts):
     got = {r["doc_id"]: r for r in repeated_passages.remove_repeats(spark, docs).collect()}
     seen: dict[tuple, int] = {}
