@@ -64,7 +64,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     doc_id, a null text and a text below 13 words lose nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = materialize(hash_rows(docs, near=False), spark, "anchors")
+    anchors = hash_rows(docs, near=False)
     owners = anchors.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = anchors.join(owners.where("first < last").select("hash"), "hash")
     around = shared.groupBy("doc_id").agg(F.collect_set("hash").alias("hashes"))
