@@ -1,10 +1,9 @@
 """Document quality classifier: a naive Bayes support vector machine.
 
 Features are indicators of hashed byte n-grams and of one word standing twice, three
-times and so on in a row.  Each is
-scaled by its naive Bayes log-count ratio (how much likelier good documents hold it than
-bad ones, counted over all labelled documents), each document is scaled to unit length,
-and a linear hinge-loss model is fitted on top by dual coordinate descent.
+times and so on in a row.  Each is scaled by its naive Bayes log-count ratio (how much
+likelier good documents hold it than bad ones), each document is scaled to unit length, and
+a linear hinge-loss model is fitted on top by dual coordinate descent.
 """
 
 from __future__ import annotations
@@ -18,14 +17,15 @@ from pyspark.sql import functions as F
 
 from larder.llm.language_id import held_out
 from larder.llm.words import by_slice, table_path, utf8, word_hashes
-from larder.workspace import materialize, task_count
 
 #: Hashed feature space.
 BUCKETS = 1 << 16
 NGRAM_SIZES = (1, 2, 3, 4)
 #: Longest run of one repeated word that has a feature of its own, less one.
 REPEATS = 8
-#: Expected number of labelled documents of each class that the linear model is fitted on.
+#: Labelled documents of each class that training reads at most.
+TRAINING_ROWS = 20_000
+#: Expected number of them that the linear model is fitted on.
 FIT_ROWS = 3_000
 #: Upper bound of each document's dual variable.
 PENALTY = 1.0
@@ -101,15 +101,13 @@ def unit_length(values: np.ndarray) -> np.ndarray:
 
 
 def fit_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log-count ratios and weights learned from ``labelled`` (text, quality 0 or 1).
+    """Log-count ratios and weights learned from ``labelled`` (doc_id, text, quality 0 or 1).
 
-    The ratios count every labelled document; the linear model is fitted on about
-    ``FIT_ROWS`` documents of each class, chosen by a hash of the text.  Rows with
-    another label or none are left out.  Without documents of both classes every score
-    comes out as 0.5.
+    The ratios count every row; the linear model is fitted on about ``FIT_ROWS`` rows of
+    each class, chosen by a hash.  Rows with another label or none are left out.  Without
+    documents of both classes every score comes out as 0.5.
     """
-    rows = labelled.select("text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
-    rows = materialize(rows.repartition(task_count(spark)), spark, "quality-labelled")
+    rows = labelled.select("doc_id", "text", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     counts = np.ones((2, BUCKETS))
     for r in labelled_counts(rows).collect():
         counts[:, r["bucket"]] += r["bad"], r["good"]
@@ -119,7 +117,7 @@ def fit_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray, n
     ratio = np.log(counts[1] / (sizes[1] + 2)) - np.log(counts[0] / (sizes[0] + 2))
     million = 1_000_000
     share = F.when(F.col("quality") == 1, FIT_ROWS / sizes[1]).otherwise(FIT_ROWS / sizes[0])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(million)) < share * million)
+    sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(million)) < share * million).select("text", "quality")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slot, x, y = np.zeros(BUCKETS, np.int32), [], []
@@ -129,7 +127,7 @@ def fit_quality(spark: SparkSession, labelled: DataFrame) -> tuple[np.ndarray, n
         weights = dual_coordinate_descent(x, 2.0 * np.array(y, np.float64) - 1.0, ratio)
         yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary())], ["weights"])
 
-    fitted = sample.coalesce(1).mapInArrow(fit, "weights binary").collect()
+    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").collect()
     return ratio, np.frombuffer(bytes(fitted[0]["weights"])) if fitted else np.zeros(BUCKETS + 1)
 
 
@@ -160,9 +158,14 @@ def score_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Data
 
 
 def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, quality) of the documents that ``labels`` (doc_id, quality) covers."""
-    marks = labels.where("quality is not null").select("doc_id", "quality").distinct()
-    return docs.select("doc_id", "text").join(marks, "doc_id").select("text", "quality")
+    """(doc_id, text, quality) of labelled documents, ``TRAINING_ROWS`` of each class at most.
+
+    They are chosen by a hash among the ``labels`` (doc_id, quality), so that only a bounded
+    list of ids meets the documents and no text is shuffled.
+    """
+    marks = labels.where("doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+    chosen = [marks.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS) for label in (0, 1)]
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").select("doc_id", "text", "quality")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -172,5 +175,5 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """
     docs = spark.read.parquet(table_path(root, "documents"))
     labels = spark.read.parquet(table_path(root, "labels"))
-    model = fit_quality(spark, with_labels(docs.where(~held_out(3, 1)), labels))
+    model = fit_quality(spark, with_labels(docs, labels.where(~held_out(3, 1))))
     return score_quality(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "score", "predicted")
