@@ -1,30 +1,33 @@
 """Byte-level BPE over a corpus, encoding every distinct word once.
 
-Texts are split into words by the vocabulary's split pattern.  The distinct words of all
-documents are encoded in one place each; their ids are joined back to the blocks of
-documents that hold them and put together by position.
+Texts are split into words by the vocabulary's split pattern and kept as sequences of word
+numbers, by blocks of neighbouring documents.  The distinct words of all blocks are encoded
+in one place each; their ids are joined back to the blocks and put together by position.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+from pandas.util import hash_array
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.words import by_slice, table_path
+from larder.workspace import task_count
 
 #: Split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-#: Text put together by one task at a time.
-BLOCK_CHARS = 8_000_000
+#: Text after which a block of neighbouring documents ends.
+BLOCK_CHARS = 24_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,6 +36,73 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each block of neighbouring texts: its distinct words, and the texts as their numbers."""
+    words = regex.compile(PATTERN).findall
+    block = TaskContext.get().partitionId() << 32
+    known: dict[str, int] = {}
+    ids, sizes, numbers, chars = [], [], [], 0
+
+    def row() -> pa.RecordBatch:
+        # Bytes of equal weight stand together, which makes them compress well.
+        packed = np.concatenate([*numbers, np.empty(0, np.uint32)]).view(np.uint8).reshape(-1, 4).T.tobytes()
+        values = [block, list(known), ids, sizes, pa.compress(packed, "zstd", asbytes=True)]
+        kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["block", "words", "doc_ids", "sizes", "numbers"])
+
+    for batch in batches:
+        for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
+            found = words(text.as_py())
+            numbers.append(np.fromiter((known.setdefault(w, len(known)) for w in found), np.uint32, len(found)))
+            ids.append(doc_id)
+            sizes.append(len(found))
+            chars += sum(map(len, found))
+            if chars >= BLOCK_CHARS:
+                yield row()
+                block, known, ids, sizes, numbers, chars = block + 1, {}, [], [], [], 0
+    if ids:
+        yield row()
+
+
+def deal_words(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Deal the distinct words of each block to ``parts`` by a hash, with their numbers."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words in zip(batch[0], batch[1]):
+                part = hash_array(words.values.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
+                order = np.argsort(part, kind="stable")
+                used, sizes = np.unique(part, return_counts=True)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(offsets, column) for column in (pa.array(order, pa.int32()), words.values.take(pa.array(order)))]
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.repeat(block, len(used)), *lists], ["part", "block", "word_numbers", "words"])
+
+    return deal
+
+
+def assemble(texts: pa.Table, coded: pa.Table) -> pa.Table:
+    """Packed token ids of the texts of one block, put together from those of its words."""
+    tokens, lengths, starts = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+    if len(coded):
+        order = np.argsort(coded["word_numbers"].combine_chunks().flatten().to_numpy())
+        lengths = coded["lengths"].combine_chunks().flatten().to_numpy().astype(np.int64)
+        starts = (np.cumsum(lengths) - lengths)[order]
+        lengths = lengths[order]
+        tokens = np.frombuffer(b"".join(coded["ids"].to_pylist()), "<u4")
+    sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
+    planes = pa.decompress(texts["numbers"][0].as_py(), 4 * int(sizes.sum()), "zstd", asbytes=True)
+    numbers = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+    ends = np.cumsum(sizes)
+    out = []
+    for end, size in zip(ends.tolist(), sizes.tolist()):
+        at = numbers[end - size : end]
+        length = lengths[at]
+        # Positions count on within a word and jump to the start of the next.
+        shift = np.repeat(starts[at] - np.cumsum(length) + length, length)
+        out.append(tokens[shift + np.arange(len(shift))].tobytes())
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": pa.array(out, pa.binary())})
+
+
 def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text).
 
@@ -40,45 +110,34 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> Dat
     empty texts have none.  Repeated rows are each answered.
     """
     table = spark.sparkContext.broadcast(ranks)
-    blocks = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = regex.compile(PATTERN).findall
-        for batch in batches:
-            found: dict[int, set] = {}
-            for text, block in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                found.setdefault(block, set()).update(words(text))
-            for block, seen in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(seen), pa.int64()), pa.array(list(seen), pa.string())], ["block", "word"]
-                )
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={})
-        last, packed = None, b""
+        known: dict[str, bytes] = {}
         for batch in batches:
-            ids = []
-            for word in batch[1].to_pylist():
-                if word != last:
-                    last, packed = word, np.array(coder.encode_ordinary(word), "<u4").tobytes()
-                ids.append(packed)
-            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(ids, pa.binary())], ["block", "word", "ids"])
-
-    def assemble(texts: pa.Table, known: pa.Table) -> pa.Table:
-        ids = dict(zip(known["word"].to_pylist(), known["ids"].to_pylist()))
-        words = regex.compile(PATTERN).findall
-        packed = [b"".join(map(ids.__getitem__, words(t.as_py()))) for t in texts["text"]]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(packed, pa.binary())})
-
-    # One shuffle brings the rows of a word together and in order, so it is encoded once.
-    words = rows.select("text", "block").mapInArrow(split, "block long, word string").repartition("word").distinct()
-    coded = words.sortWithinPartitions("word").mapInArrow(encode_words, "block long, word string, ids binary")
-    return (
-        rows.groupBy("block").cogroup(coded.groupBy("block"))
-        .applyInArrow(assemble, "doc_id long, ids binary")
-    )
+            lengths, packed = [], []
+            for words in batch[3]:
+                ids = []
+                for word in words.values.to_pylist():
+                    if word not in known:
+                        known[word] = np.array(coder.encode_ordinary(word), "<u4").tobytes()
+                    ids.append(known[word])
+                lengths.append(np.fromiter(map(len, ids), np.int32, len(ids)) // 4)
+                packed.append(b"".join(ids))
+            new = [pa.array(lengths, pa.list_(pa.int32())), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch[1], batch[2], *new], ["block", "word_numbers", "lengths", "ids"])
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    blocks = rows.mapInArrow(number_words, "block long, words array<string>, doc_ids array<long>, sizes array<long>, numbers binary")
+    # Both uses of the blocks take all their columns, so that Spark shuffles them only once.
+    blocks = blocks.repartition(task_count(spark), "block")
+    parts = task_count(spark)
+    words = blocks.mapInArrow(deal_words(parts), "part int, block long, word_numbers array<int>, words array<string>")
+    # A word leaves a block once and always goes to the same task, which encodes it once.
+    coded = words.repartition(parts, "part").mapInArrow(
+        encode_words, "block long, word_numbers array<int>, lengths array<int>, ids binary"
+    ).repartition(parts, "block")
+    return blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, "doc_id long, ids binary")
 
 
 def decode(spark: SparkSession, encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
