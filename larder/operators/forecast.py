@@ -222,3 +222,52 @@ def holdout_backtest(series: DataFrame, test_rows: int = 7, min_rows: int = 21)
         "mae_trend",
         F.when(F.col("mae_trend") != 0, F.col("mae_weekly") / F.col("mae_trend")).alias("ratio"),
     )
+
+
+def rolling_forecasts(features: DataFrame, last_day: DataFrame, days: int = 7) -> DataFrame:
+    """What the model of each day, fitted on all earlier rows, forecast for that day.
+
+    ``features`` holds K, date and units_sold, ``last_day`` one row with the last day to
+    score.  The models are those of :func:`fit_models` refitted after every row, but their
+    sums run on from row to row, so that a product costs one pass however often it is
+    refitted.  Returns K, date, yhat, units_sold (0 on days without a row) and abs_error for
+    the days up to ``days`` after a model's last row.
+    """
+    order = Window.partitionBy(*K).orderBy("date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    first = F.min("date").over(so_far)
+    rows = features.select(
+        *K, "date", F.datediff("date", first).cast("decimal(10,0)").alias("t"), F.col("units_sold").cast("decimal(18,0)").alias("y"),
+        _weekday("date").alias("w"), first.alias("first_date"), F.count("*").over(so_far).alias("rows"),
+        F.lead("date").over(order).alias("next_date"), F.lead("units_sold").over(order).alias("next_units"),
+    )
+    terms = {"n": F.lit(1), "st": F.col("t"), "sy": F.col("y"), "stt": F.col("t") * F.col("t"), "sty": F.col("t") * F.col("y")}
+    moments = F.array(*[
+        F.struct(*[F.coalesce(F.sum(F.when(F.col("w") == day, term)).over(so_far), F.lit(0)).cast("double").alias(name) for name, term in terms.items()])
+        for day in range(7)
+    ])
+    fitted = rows.withColumn("cells", moments).where(F.col("rows") >= MIN_TRAINING_ROWS)
+    used = F.filter("cells", lambda c: c["n"] > 0)
+
+    def total(value) -> F.Column:
+        return F.aggregate(F.transform(used, value), F.lit(0.0), lambda a, x: a + x)
+
+    sxx = total(lambda c: c["stt"] - c["st"] * c["st"] / c["n"])
+    sxy = total(lambda c: c["sty"] - c["st"] * c["sy"] / c["n"])
+    fitted = fitted.withColumn("sxx", sxx).withColumn("slope", F.when(F.col("sxx") > 0, sxy / F.col("sxx")).otherwise(0.0))
+
+    def level(c) -> F.Column:
+        return (c["sy"] - F.col("slope") * c["st"]) / c["n"]
+
+    fitted = fitted.withColumn("mean_level", total(level) / F.size(used)).withColumn(
+        "levels", F.transform("cells", lambda c: F.when(c["n"] > 0, level(c)).otherwise(F.col("mean_level")))
+    )
+    until = F.least(F.date_add("date", days), "next_date", "last_day")
+    scored = fitted.crossJoin(F.broadcast(last_day.toDF("last_day"))).where(F.col("date") < until).select(
+        *K, "first_date", "slope", "levels", "next_date", "next_units", F.explode(F.sequence(F.date_add("date", 1), until)).alias("ds")
+    )
+    yhat = F.element_at("levels", _weekday("ds") + 1) + F.col("slope") * F.datediff("ds", "first_date")
+    sold = F.when(F.col("ds") == F.col("next_date"), F.col("next_units")).otherwise(0)
+    return scored.select(*K, F.col("ds").alias("date"), yhat.alias("yhat"), sold.cast("bigint").alias("units_sold")).withColumn(
+        "abs_error", F.abs(F.col("yhat") - F.col("units_sold"))
+    )

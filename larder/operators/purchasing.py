@@ -232,15 +232,18 @@ def receipts(accepted: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFr
         F.col("product_id").alias("line_product_id"),
         F.col("quantity").alias("line_quantity"),
     )
-    keys = ledger.where(F.col("event_id").isNotNull() & F.col("organization_id").isNotNull()).select(
-        "organization_id", "event_id", F.lit(True).alias("recorded")
-    ).distinct()
     rows = accepted.select("request_id", "purchase_order_id", "organization_id", "actor_id", "requested_at").join(
         order_lines, ["purchase_order_id", "organization_id"]
     ).withColumn(
         "event_id",
         F.format_string("po-%d-line-%d", F.col("purchase_order_id"), F.col("line_id")),
     )
+    # Only ledger keys that the receipts can repeat are made distinct.
+    keys = (
+        ledger.select("organization_id", "event_id")
+        .join(rows.select("organization_id", "event_id"), ["organization_id", "event_id"], "left_semi")
+        .distinct().withColumn("recorded", F.lit(True))
+    )
     return rows.join(keys, ["organization_id", "event_id"], "left").select(
         "request_id",
         "event_id",

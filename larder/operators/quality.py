@@ -259,3 +259,33 @@ def require_passing(results: DataFrame) -> DataFrame:
         listed = ", ".join(f"{r['test_name']}={r['failures']}" for r in failing)
         raise DataTestFailure(f"warehouse data tests failed: {listed}")
     return results
+
+
+def reconcile_receipts(orders: DataFrame, lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Receipts that the ledger lacks, books differently, or holds without a received order.
+
+    Every line of a received order is expected under ``po-<order>-line-<line>``.  ``ledger``
+    may hold copies of a row; only rows whose key has that form are made unique and summed.
+    """
+    key = ["organization_id", "event_id"]
+    received = orders.where("status = 'RECEIVED'").select(F.col("id").alias("purchase_order_id"), "organization_id")
+    expected = lines.join(received, ["purchase_order_id", "organization_id"]).select(
+        "organization_id", F.format_string("po-%d-line-%d", "purchase_order_id", "id").alias("event_id"),
+        F.col("quantity").alias("ordered_quantity"), F.col("product_id").alias("ordered_product"), F.lit(True).alias("expected"),
+    )
+    rows = ledger.where(F.col("organization_id").isNotNull() & F.col("event_id").rlike(r"^po-[0-9]+-line-[0-9]+\z"))
+    booked = rows.dropDuplicates(["id"]).groupBy(*key).agg(
+        F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("booked_quantity"),
+        F.min("product_id").alias("least"), F.max("product_id").alias("most"),
+        F.bool_and(F.col("event_type") == "PURCHASE").alias("purchases"), F.lit(True).alias("booked"),
+    )
+    product = F.col("ordered_product")
+    same = F.col("purchases") & (F.col("least") == product) & (F.col("most") == product)
+    problem = (
+        F.when(F.col("booked").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
+        .when(~(same & F.col("booked_quantity").eqNullSafe(F.col("ordered_quantity"))), "different")
+    )
+    return (
+        expected.join(booked, key, "full").withColumn("problem", problem).where("problem is not null")
+        .select(*key, "problem", "ordered_quantity", "booked_quantity")
+    )

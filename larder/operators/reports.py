@@ -71,6 +71,28 @@ def daily_closing_stock(fact: DataFrame) -> DataFrame:
     )
 
 
+def stockout_periods(fact: DataFrame) -> DataFrame:
+    """Longest runs of days that a product closed without stock, from its first event on.
+
+    Stock only changes on days with events, so each such day stands for the days up to the
+    next one, and neighbouring days without stock are joined into one period.
+    """
+    daily = fact.groupBy(*K, F.to_date("date_id").alias("day")).agg(F.sum("quantity").alias("moved"))
+    order = Window.partitionBy(*K).orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    last_day = fact.agg(F.to_date(F.max("date_id")).alias("last_day"))
+    days = daily.crossJoin(F.broadcast(last_day)).select(
+        *K, "day", "last_day", (F.coalesce(F.sum("moved").over(so_far), F.lit(0)) > 0).alias("in_stock"),
+        F.coalesce(F.date_sub(F.lead("day").over(order), 1), "last_day").alias("until"),
+    )
+    # Days in stock seen so far number the periods between them.
+    days = days.withColumn("period", F.count(F.when(F.col("in_stock"), 1)).over(so_far)).where(~F.col("in_stock"))
+    return days.groupBy(*K, "period", "last_day").agg(F.min("day").alias("first_date"), F.max("until").alias("last_date")).select(
+        *K, "first_date", "last_date", (F.datediff("last_date", "first_date") + 1).cast("bigint").alias("days"),
+        (F.col("last_date") == F.col("last_day")).alias("ongoing"),
+    )
+
+
 def tenant_daily_activity(fact: DataFrame) -> DataFrame:
     """Event count and signed quantity per tenant, UTC day and event type."""
     return fact.groupBy("organization_id", "date_id", "event_type").agg(

@@ -86,30 +86,6 @@ def recipe_listing(spark: SparkSession, root: str) -> DataFrame:
     return catalog.recipe_listing(t.recipe_items, t.products)
 
 
-def apply_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Decide the whole catalog stream in change order, recipe additions seeing earlier deletions."""
-    t = Tables(spark, root)
-    changes = t.catalog_changes
-    products = catalog.product_decisions(changes, t.products).select(
-        "change_id", F.lit("PRODUCT").alias("entity"), F.lit("ADD").alias("action"), "accepted"
-    )
-    suppliers = catalog.supplier_decisions(changes).select(
-        "change_id", F.lit("SUPPLIER").alias("entity"), F.lit("ADD").alias("action"), "accepted"
-    )
-    edits = catalog.recipe_edit_decisions(changes, t.recipe_items)
-    adds = catalog.recipe_add_decisions(
-        changes, t.recipe_items, t.products, deleted_at=catalog.deletion_times(edits)
-    ).select("change_id", F.lit("RECIPE_ITEM").alias("entity"), F.lit("ADD").alias("action"), "accepted")
-    edit_rows = edits.select(
-        "change_id", F.lit("RECIPE_ITEM").alias("entity"), "action", "accepted"
-    )
-    decided = products.unionByName(suppliers).unionByName(adds).unionByName(edit_rows)
-    rest = changes.join(decided.select("change_id"), "change_id", "left_anti").select(
-        "change_id", "entity", "action", F.lit(False).alias("accepted")
-    )
-    return decided.unionByName(rest)
-
-
 # ---------------------------------------------------------------------------------
 # Purchasing
 # ---------------------------------------------------------------------------------
@@ -235,14 +211,6 @@ def orders_with_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def apply_order_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Decide the whole purchasing stream in request order."""
-    t = Tables(spark, root)
-    return purchasing.apply_order_requests(
-        t.order_requests, t.purchase_orders, t.purchase_order_lines, t.suppliers, t.products
-    )
-
-
 def draft_orders(spark: SparkSession, root: str) -> DataFrame:
     """One-line DRAFT orders for the recommended restock quantity of requested pairs."""
     t = Tables(spark, root)

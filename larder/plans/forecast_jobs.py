@@ -156,3 +156,10 @@ def rollback_models(spark: SparkSession, root: str) -> DataFrame:
 def changepoint_demand_models(spark: SparkSession, root: str) -> DataFrame:
     """Per-product models with an L1-penalised piecewise-linear trend plus weekly terms."""
     return changepoint.changepoint_models(series_of(spark, Tables(spark, root)))
+
+
+def forecast_accuracy_tracking(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's forecast by the model that was champion then, beside the units sold."""
+    t = Tables(spark, root)
+    fact = warehouse.fact_events(warehouse.stage_events(t.ledger()), t.products)
+    return fc.rolling_forecasts(_stored_features(spark, t), fact.agg(F.to_date(F.max("date_id"))))

@@ -92,6 +92,11 @@ def daily_closing_stock(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_closing_stock(_fact(Tables(spark, root)))
 
 
+def stockout_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a product had no stock at the close of the day."""
+    return reports.stockout_periods(_fact(Tables(spark, root)))
+
+
 def tenant_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Event counts and signed sums per tenant, day and type."""
     return reports.tenant_daily_activity(_fact(Tables(spark, root)))
@@ -335,6 +340,12 @@ def export_incremental(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_receipts(spark: SparkSession, root: str) -> DataFrame:
+    """Receipts missing from the ledger, booked differently or not explained by an order."""
+    t = Tables(spark, root)
+    return quality.reconcile_receipts(t.purchase_orders, t.purchase_order_lines, t.ledger_events)
+
+
 def daily_features(spark: SparkSession, root: str) -> DataFrame:
     """Units sold, purchased and net change per product and day."""
     return feat.daily_features(_fact(Tables(spark, root)))
@@ -464,6 +475,34 @@ SELECT c.organization_id, c.product_id, strftime(c.d, '%Y-%m-%d') AS date_id,
        s IS NOT NULL AS has_events
 FROM cal c LEFT JOIN daily USING (organization_id, product_id, d)"""
 
+STOCKOUT_PERIODS_SQL = f"""
+WITH closing AS ({DAILY_CLOSING_STOCK_SQL}),
+outs AS (SELECT organization_id, product_id, CAST(date_id AS DATE) AS d,
+                row_number() OVER (PARTITION BY organization_id, product_id ORDER BY date_id) AS n
+         FROM closing WHERE COALESCE(closing_stock, 0) <= 0)
+SELECT organization_id, product_id, MIN(d) AS first_date, MAX(d) AS last_date, COUNT(*) AS days,
+       MAX(d) = (SELECT MAX(CAST(date_id AS DATE)) FROM closing) AS ongoing
+FROM outs GROUP BY organization_id, product_id, d - CAST(n AS INT)"""
+
+RECONCILE_RECEIPTS_SQL = """
+WITH expected AS (
+  SELECT l.organization_id, 'po-' || o.id || '-line-' || l.id AS event_id, l.quantity, l.product_id
+  FROM purchase_order_lines l JOIN purchase_orders o
+    ON o.id = l.purchase_order_id AND o.organization_id = l.organization_id AND o.status = 'RECEIVED'),
+booked AS (
+  SELECT DISTINCT * FROM ledger_events
+  WHERE organization_id IS NOT NULL AND regexp_full_match(event_id, 'po-[0-9]+-line-[0-9]+')),
+judged AS (
+  SELECT organization_id, event_id, any_value(e.quantity) AS ordered_quantity, e.event_id IS NOT NULL AS known,
+         COUNT(b.id) AS n, SUM(COALESCE(b.quantity, 0)) AS total,
+         bool_and(b.event_type = 'PURCHASE' AND b.product_id = e.product_id) AS same
+  FROM expected e FULL JOIN booked b USING (organization_id, event_id)
+  GROUP BY organization_id, event_id, e.event_id)
+SELECT organization_id, event_id,
+       CASE WHEN n = 0 THEN 'missing' WHEN NOT known THEN 'unexpected' ELSE 'different' END AS problem,
+       ordered_quantity, CAST(CASE WHEN n > 0 THEN total END AS BIGINT) AS booked_quantity
+FROM judged WHERE n = 0 OR NOT known OR NOT same OR total <> ordered_quantity"""
+
 CHECK_UNIQUE_SQL = FACT_EVENTS_CTE + """
 SELECT organization_id, event_id, COUNT(*) AS row_count FROM fact
 WHERE event_id IS NOT NULL GROUP BY ALL HAVING COUNT(*) > 1"""

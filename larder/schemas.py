@@ -168,6 +168,15 @@ CATALOG_CHANGES = _s(
     ("requested_at", TimestampType()),
 )
 
+AUDIT_LOG = _s(
+    ("id", LongType()),
+    ("organization_id", LongType()),
+    ("actor_id", LongType()),
+    ("action", StringType()),
+    ("detail", StringType()),
+    ("created_at", TimestampType()),
+)
+
 TABLES = {
     "organizations": ORGANIZATIONS,
     "products": PRODUCTS,
@@ -181,4 +190,5 @@ TABLES = {
     "csv_uploads": CSV_UPLOADS,
     "order_requests": ORDER_REQUESTS,
     "catalog_changes": CATALOG_CHANGES,
+    "audit_log": AUDIT_LOG,
 }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import catalog_jobs
+from larder.plans import catalog_jobs, intake_jobs
 from tests import purchasing_model as model
 from tests.conftest import data_root
 from tests.sequential_model import table
@@ -13,14 +13,14 @@ from tests.sequential_model import table
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 def test_order_stream_equals_model(spark, sf):
     root = data_root(sf)
-    got = {r["request_id"]: r["accepted"] for r in catalog_jobs.apply_order_requests(spark, root).collect()}
+    got = {r["request_id"]: r["accepted"] for r in intake_jobs.apply_order_requests(spark, root).collect()}
     assert got == model.apply_order_requests_model(root)
 
 
 @pytest.mark.parametrize("sf", ["odd", "sf0.01"])
 def test_catalog_stream_equals_model(spark, sf):
     root = data_root(sf)
-    got = {r["change_id"]: r["accepted"] for r in catalog_jobs.apply_catalog_changes(spark, root).collect()}
+    got = {r["change_id"]: r["accepted"] for r in intake_jobs.apply_catalog_changes(spark, root).collect()}
     assert got == model.apply_catalog_changes_model(root)
 
 

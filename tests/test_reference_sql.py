@@ -24,6 +24,8 @@ CASES = {
     "demand_quantiles": (w.demand_quantiles, w.DEMAND_QUANTILES_SQL),
     "top_products_by_demand": (w.top_products_by_demand, w.TOP_PRODUCTS_BY_DEMAND_SQL),
     "daily_closing_stock": (w.daily_closing_stock, w.DAILY_CLOSING_STOCK_SQL),
+    "stockout_periods": (w.stockout_periods, w.STOCKOUT_PERIODS_SQL),
+    "reconcile_receipts": (w.reconcile_receipts, w.RECONCILE_RECEIPTS_SQL),
     "check_unique": (w.check_unique, w.CHECK_UNIQUE_SQL),
     "check_not_null": (w.check_not_null, w.CHECK_NOT_NULL_SQL),
     "check_relationships": (w.check_relationships, w.CHECK_RELATIONSHIPS_SQL),
