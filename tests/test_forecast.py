@@ -6,6 +6,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import changepoint
 from larder.operators import features as feat
@@ -149,3 +150,22 @@ def test_changepoint_models_one_row_per_product(spark):
     rows = changepoint.changepoint_models(s).collect()
     assert sorted((r["product_id"], r["training_rows"]) for r in rows) == [(1, 30), (2, 20)]
     assert all(r["mae"] >= 0 for r in rows)
+
+
+def test_rolling_forecasts_equal_daily_refits(spark):
+    # Invented sales of two products, one with gaps of more than a week.
+    start = dt.date(2025, 1, 6)
+    days = [*((1, i) for i in range(40)), *((2, i) for i in [*range(0, 32, 2), 45, 46, 60])]
+    rows = [(1, p, start + dt.timedelta(i), (i * 7 + p) % 11 + i // 5) for p, i in days]
+    features = spark.createDataFrame(rows, "organization_id long, product_id long, date date, units_sold long")
+    last_day = spark.createDataFrame([(start + dt.timedelta(50),)], "day date")
+    got = {(r["product_id"], r["date"]): r for r in fc.rolling_forecasts(features, last_day).collect()}
+    sold = {(p, d): y for _, p, d, y in rows}
+    want = {}
+    for i in (13, 14, 33, 38, 40, 47, 50):
+        day = start + dt.timedelta(i)
+        models = fc.fit_models(fc.training_series(features.where(F.col("date") < F.lit(day))))
+        want |= {(r["product_id"], day): r["yhat"] for r in fc.forecast_demand(models).where(F.col("ds") == F.lit(day)).collect()}
+        assert {k for k in got if k[1] == day} == {k for k in want if k[1] == day}
+    assert want and all(abs(got[k]["yhat"] - v) < 1e-9 for k, v in want.items())
+    assert all(r["units_sold"] == sold.get(k, 0) and r["abs_error"] == abs(r["yhat"] - r["units_sold"]) for k, r in got.items())
