@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.words import by_slice, table_path
+from larder.llm.words import by_slice, pack, table_path, unpack
 from larder.workspace import task_count
 
 #: Split pattern of the vocabulary.
@@ -46,8 +46,8 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def row() -> pa.RecordBatch:
         # Bytes of equal weight stand together, which makes them compress well.
         packed = np.concatenate([*numbers, np.empty(0, np.uint32)]).view(np.uint8).reshape(-1, 4).T.tobytes()
-        values = [block, list(known), ids, sizes, pa.compress(packed, "zstd", asbytes=True)]
-        kinds = [pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+        values = [block, pack(word=pa.array(list(known), pa.string())), ids, sizes, pa.compress(packed, "zstd", asbytes=True)]
+        kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["block", "words", "doc_ids", "sizes", "numbers"])
 
     for batch in batches:
@@ -69,13 +69,13 @@ def deal_words(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, words in zip(batch[0], batch[1]):
-                part = hash_array(words.values.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                used, sizes = np.unique(part, return_counts=True)
-                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-                lists = [pa.ListArray.from_arrays(offsets, column) for column in (pa.array(order, pa.int32()), words.values.take(pa.array(order)))]
-                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.repeat(block, len(used)), *lists], ["part", "block", "word_numbers", "words"])
+            for block, packed in zip(batch[0], batch[1]):
+                words = unpack(packed.as_py())["word"].combine_chunks()
+                part = hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(parts)
+                order = np.argsort(part, kind="stable").astype(np.int32)
+                used, starts = np.unique(part[order], return_index=True)
+                dealt = [pack(number=pa.array(at), word=words.take(pa.array(at))) for at in np.split(order, starts[1:])] if len(used) else []
+                yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.repeat(block, len(used)), pa.array(dealt, pa.binary())], ["part", "block", "words"])
 
     return deal
 
@@ -84,11 +84,12 @@ def assemble(texts: pa.Table, coded: pa.Table) -> pa.Table:
     """Packed token ids of the texts of one block, put together from those of its words."""
     tokens, lengths, starts = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
     if len(coded):
-        order = np.argsort(coded["word_numbers"].combine_chunks().flatten().to_numpy())
-        lengths = coded["lengths"].combine_chunks().flatten().to_numpy().astype(np.int64)
+        words = pa.concat_tables(map(unpack, coded["words"].to_pylist()))
+        order = np.argsort(words["number"].to_numpy())
+        lengths = words["length"].to_numpy().astype(np.int64)
         starts = (np.cumsum(lengths) - lengths)[order]
         lengths = lengths[order]
-        tokens = np.frombuffer(b"".join(coded["ids"].to_pylist()), "<u4")
+        tokens = np.frombuffer(b"".join(unpack(ids)["id"].to_numpy().tobytes() for ids in coded["ids"].to_pylist()), "<u4")
     sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
     planes = pa.decompress(texts["numbers"][0].as_py(), 4 * int(sizes.sum()), "zstd", asbytes=True)
     numbers = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
@@ -115,27 +116,28 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> Dat
         coder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={})
         known: dict[str, bytes] = {}
         for batch in batches:
-            lengths, packed = [], []
-            for words in batch[3]:
+            found, coded = [], []
+            for packed in batch[2].to_pylist():
+                words = unpack(packed)
                 ids = []
-                for word in words.values.to_pylist():
+                for word in words["word"].to_pylist():
                     if word not in known:
                         known[word] = np.array(coder.encode_ordinary(word), "<u4").tobytes()
                     ids.append(known[word])
-                lengths.append(np.fromiter(map(len, ids), np.int32, len(ids)) // 4)
-                packed.append(b"".join(ids))
-            new = [pa.array(lengths, pa.list_(pa.int32())), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch[1], batch[2], *new], ["block", "word_numbers", "lengths", "ids"])
+                lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+                found.append(pack(number=words["number"], length=pa.array(lengths)))
+                coded.append(pack(id=pa.array(np.frombuffer(b"".join(ids), "<u4"))))
+            yield pa.RecordBatch.from_arrays([batch[1], pa.array(found, pa.binary()), pa.array(coded, pa.binary())], ["block", "words", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = rows.mapInArrow(number_words, "block long, words array<string>, doc_ids array<long>, sizes array<long>, numbers binary")
+    blocks = rows.mapInArrow(number_words, "block long, words binary, doc_ids array<long>, sizes array<long>, numbers binary")
     # Both uses of the blocks take all their columns, so that Spark shuffles them only once.
     blocks = blocks.repartition(task_count(spark), "block")
     parts = task_count(spark)
-    words = blocks.mapInArrow(deal_words(parts), "part int, block long, word_numbers array<int>, words array<string>")
+    words = blocks.mapInArrow(deal_words(parts), "part int, block long, words binary")
     # A word leaves a block once and always goes to the same task, which encodes it once.
     coded = words.repartition(parts, "part").mapInArrow(
-        encode_words, "block long, word_numbers array<int>, lengths array<int>, ids binary"
+        encode_words, "block long, words binary, ids binary"
     ).repartition(parts, "block")
     return blocks.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, "doc_id long, ids binary")
 

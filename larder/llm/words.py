@@ -37,6 +37,19 @@ def utf8(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
+def pack(**columns: pa.Array) -> bytes:
+    """Columns of equal length as one compressed value, far smaller than an array of a row."""
+    table, sink = pa.table(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(value: bytes) -> pa.Table:
+    """The columns that :func:`pack` stored."""
+    return pa.ipc.open_stream(value).read_all().combine_chunks()
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Scatter 64-bit values so that close inputs give unrelated outputs."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
