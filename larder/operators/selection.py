@@ -39,7 +39,7 @@ def kth_smallest(df: DataFrame, column: str, k: int, buckets: int = BUCKETS) ->
     return lo
 
 
-def lower_median(df: DataFrame, column: str) -> int:
-    """The lower middle value of ``column`` (the median for an odd count)."""
+def lower_median(df: DataFrame, column: str) -> int | None:
+    """The lower middle value of ``column`` (the median for an odd count), None without values."""
     n = df.where(F.col(column).isNotNull()).count()
-    return kth_smallest(df, column, (n + 1) // 2)
+    return kth_smallest(df, column, (n + 1) // 2) if n else None

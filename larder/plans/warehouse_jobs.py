@@ -50,10 +50,12 @@ def dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_dates(spark: SparkSession, root: str) -> DataFrame:
-    """The date dimension over the ledger's UTC days (first to last event, inclusive)."""
+    """The date dimension over the ledger's UTC days (first to last event, inclusive), if any."""
     span = warehouse.stage_events(Tables(spark, root).ledger_events).agg(
         F.min("date_id").alias("first"), F.max("date_id").alias("last")
     ).first()
+    if span["first"] is None:
+        return warehouse.dim_dates(spark).limit(0)
     return warehouse.dim_dates(spark, span["first"], span["last"])
 
 

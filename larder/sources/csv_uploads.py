@@ -17,7 +17,8 @@ REQUIRED_COLUMNS = ["sku", "event_type", "quantity", "event_id"]
 # A comma followed by an even number of double quotes up to the end of the line
 # lies outside any quoted field.
 _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_LINE_BREAK = "\r\n|\n|\r"
+# A carriage return alone belongs to its cell.
+_LINE_BREAK = "\r?\n"
 
 
 def _fields(line) -> F.Column:

@@ -105,7 +105,7 @@ def apply_events_model(root: str | None, tables: dict | None = None) -> dict:
 def parse_csv(content: str):
     """(header, rows) of one upload as the ingest reads it; rows keep their cells as text."""
     text = content[1:] if content.startswith("﻿") else content
-    lines = re.split(r"\r\n|\n|\r", text)
+    lines = re.split(r"\r?\n", text)
     header = next(csv.reader([lines[0]]))
     rows = []
     for line in lines[1:]:

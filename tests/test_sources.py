@@ -6,10 +6,12 @@ import datetime as dt
 import hashlib
 import hmac
 import json
+import tempfile
 
 from pyspark.sql import functions as F
 
-from larder.plans import ledger_jobs
+from larder import schemas
+from larder.plans import ledger_jobs, warehouse_jobs
 from larder.sources import csv_uploads, webhooks
 from tests import sequential_model as model
 from tests.conftest import data_root
@@ -139,3 +141,17 @@ def test_whole_quantities_are_not_rounded(spark):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i INT, t STRING")
     got = rows.orderBy("i").select(ledger_jobs.whole_quantity(F.col("t"))).collect()
     assert [r[0] for r in got] == [7, 7, None, None, None, None]
+
+
+def test_carriage_return_alone_stays_in_its_cell(spark):
+    files = ["sku,event_type,quantity,event_id\r\nA\rB,SALE,1,k1\r\nC,SALE,2,k2\n"]
+    rows = csv_uploads.read_event_csv(_uploads(spark, files)).orderBy("row_number").collect()
+    assert [(r["sku"], r["event_id"]) for r in rows] == [("A\rB", "k1"), ("C", "k2")]
+
+
+def test_empty_ledger_has_no_dates_and_exports_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.createDataFrame([], schemas.TABLES["ledger_events"]).write.parquet(f"{root}/ledger_events.parquet")
+    assert warehouse_jobs.dim_dates(spark, root).count() == 0
+    runs = warehouse_jobs.export_incremental(spark, root).collect()
+    assert [(r["rows_exported"], r["checkpoint_updated"]) for r in runs] == [(0, False)] * 3
