@@ -63,10 +63,11 @@ def check_tenant_boundary(staged: DataFrame, products: DataFrame) -> DataFrame:
     ).select("id", "event_id", "organization_id", "product_id", "product_organization_id")
 
 
-def reconcile_export(db: DataFrame, lake: DataFrame) -> DataFrame:
+def reconcile_export(db: DataFrame, lake: DataFrame, stored_columns: list[str]) -> DataFrame:
     """Compare an exported lake with the ledger it came from.
 
-    ``db`` holds each id once.  Surplus repeated keys are lake rows with a key minus
+    ``db`` holds each id once; ``stored_columns`` are those of the lake's files, whatever
+    schema ``lake`` was read with.  Surplus repeated keys are lake rows with a key minus
     distinct (tenant, key) pairs, a NULL tenant counting as one value.  Both sides
     reduce to one row before the final cross join of two single rows.
     """
@@ -79,7 +80,7 @@ def reconcile_export(db: DataFrame, lake: DataFrame) -> DataFrame:
             )
         )
     )
-    schema_ok = sorted(lake.columns) == sorted(LAKE_COLUMNS)
+    schema_ok = sorted(stored_columns) == sorted(LAKE_COLUMNS)
     return db_side.crossJoin(lake_side).select(
         "db_rows",
         "parquet_rows",

@@ -33,25 +33,16 @@ def read_promotions(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, f"{root}/promotions", PROMOTION_SCHEMA)
 
 
-def _next_seq(spark: SparkSession, root: str) -> int:
-    both = read_registry(spark, root).select("event_seq").unionByName(
-        read_promotions(spark, root).select("event_seq")
-    )
-    top = both.agg(F.max("event_seq")).first()[0]
-    return (top or 0) + 1
-
+def next_seq(versions: DataFrame, promotions: DataFrame) -> int:
+    """The number that follows every registration and rollback so far."""
+    both = versions.select("event_seq").unionByName(promotions.select("event_seq"))
+    return (both.agg(F.max("event_seq")).first()[0] or 0) + 1
 
-def register_models(
-    spark: SparkSession, root: str, models: DataFrame, metrics: DataFrame
-) -> DataFrame:
-    """Append each fit as its product's next version; the new version becomes champion.
 
-    ``version`` is the product's highest registered version plus one.  Returns the
-    rows appended.
-    """
-    seq = _next_seq(spark, root)
-    prev = read_registry(spark, root).groupBy(*K).agg(F.max("version").alias("prev"))
-    rows = (
+def next_versions(models: DataFrame, metrics: DataFrame, versions: DataFrame, seq: int) -> DataFrame:
+    """Each fit as its product's next version: the highest one in ``versions`` plus one."""
+    prev = versions.groupBy(*K).agg(F.max("version").alias("prev"))
+    return (
         models.join(metrics.select(*K, "mae", "mape_pct"), K, "left")
         .join(prev, K, "left")
         .select(
@@ -68,32 +59,54 @@ def register_models(
             "mape_pct",
         )
     )
-    rows.write.mode("append").parquet(f"{root}/versions")
-    return read_registry(spark, root).where(F.col("event_seq") == seq)
 
 
-def champions(spark: SparkSession, root: str) -> DataFrame:
+def current_champions(versions: DataFrame, promotions: DataFrame) -> DataFrame:
     """The champion version of each product: the latest registration or accepted rollback."""
-    events = read_registry(spark, root).select(*K, "version", "event_seq").unionByName(
-        read_promotions(spark, root)
-    )
-    return events.groupBy(*K).agg(
-        F.max_by("version", "event_seq").alias("champion_version")
+    events = versions.select(*K, "version", "event_seq").unionByName(promotions)
+    return events.groupBy(*K).agg(F.max_by("version", "event_seq").alias("champion_version"))
+
+
+def champion_models(versions: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The model of every product's champion version, ready for forecasting."""
+    champion = current_champions(versions, promotions).withColumnRenamed("champion_version", "version")
+    return versions.join(champion, [*K, "version"], "left_semi")
+
+
+def decide_rollbacks(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Rollback requests (K, requested_version, request_seq) with ``accepted``: the version exists."""
+    known = versions.select(*K, F.col("version").alias("requested_version"), F.lit(True).alias("exists"))
+    return requests.join(known, [*K, "requested_version"], "left").select(
+        *K, "requested_version", "request_seq", F.coalesce("exists", F.lit(False)).alias("accepted")
     )
 
 
-def champion_models(spark: SparkSession, root: str) -> DataFrame:
-    """The champion model rows of every product, ready for forecasting."""
-    champ = champions(spark, root)
-    reg = read_registry(spark, root)
-    return reg.join(
-        champ, (reg.organization_id == champ.organization_id)
-        & (reg.product_id == champ.product_id)
-        & (reg.version == champ.champion_version),
-        "left_semi",
+def new_promotions(decided: DataFrame, seq: int) -> DataFrame:
+    """Promotion log rows of accepted rollbacks, numbered from ``seq`` in request order."""
+    return decided.where("accepted").select(
+        *K, F.col("requested_version").cast("int").alias("version"),
+        (F.lit(seq) + F.col("request_seq")).cast("bigint").alias("event_seq"),
     )
 
 
+def register_models(
+    spark: SparkSession, root: str, models: DataFrame, metrics: DataFrame
+) -> DataFrame:
+    """Append each fit as its product's next version; the new version becomes champion.
+
+    Returns the rows appended.
+    """
+    versions = read_registry(spark, root)
+    seq = next_seq(versions, read_promotions(spark, root))
+    next_versions(models, metrics, versions, seq).write.mode("append").parquet(f"{root}/versions")
+    return read_registry(spark, root).where(F.col("event_seq") == seq)
+
+
+def champions(spark: SparkSession, root: str) -> DataFrame:
+    """The champion version of each product in registry folder ``root``."""
+    return current_champions(read_registry(spark, root), read_promotions(spark, root))
+
+
 def registry_view(spark: SparkSession, root: str) -> DataFrame:
     """Every version with ``is_champion`` set for the product's champion."""
     champ = champions(spark, root)
@@ -110,23 +123,10 @@ def registry_view(spark: SparkSession, root: str) -> DataFrame:
 def rollback_models(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
     """Apply rollback requests (K, requested_version, request_seq) in ``request_seq`` order.
 
-    A request is accepted iff that version exists for the product; accepted ones are
-    appended to the promotion log, making the version champion.
+    Accepted ones are appended to the promotion log, making the version champion.
     """
-    base = _next_seq(spark, root)
-    versions = read_registry(spark, root).select(
-        *K, F.col("version").alias("requested_version"), F.lit(True).alias("exists")
-    )
-    decided = requests.join(versions, [*K, "requested_version"], "left").select(
-        *K,
-        "requested_version",
-        "request_seq",
-        F.coalesce("exists", F.lit(False)).alias("accepted"),
-    )
-    promos = decided.where("accepted").select(
-        *K,
-        F.col("requested_version").cast("int").alias("version"),
-        (F.lit(base) + F.col("request_seq")).cast("bigint").alias("event_seq"),
-    )
-    promos.write.mode("append").parquet(f"{root}/promotions")
+    versions = read_registry(spark, root)
+    seq = next_seq(versions, read_promotions(spark, root))
+    decided = decide_rollbacks(requests, versions)
+    new_promotions(decided, seq).write.mode("append").parquet(f"{root}/promotions")
     return decided

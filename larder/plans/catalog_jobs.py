@@ -9,11 +9,12 @@ from larder.operators import catalog, purchasing, restock, stock
 from larder.operators import forecast as fc
 from larder.operators.ids import assign_ids
 from larder.plans import forecast_jobs, warehouse_jobs
+from larder.plans.intake_jobs import numbered
+from larder.schemas import TABLES
 from larder.workspace import materialize, run_dir
+from larder.sources.store import TableStore
 from larder.sources.tables import Tables
 
-AUDIT_SCHEMA = "action STRING, organization_id BIGINT, actor_id BIGINT, detail STRING"
-
 
 def _next_ids(df: DataFrame, table: DataFrame, order: list[str], spark: SparkSession, name: str):
     top = table.agg(F.max("id")).first()[0] or 0
@@ -265,7 +266,7 @@ def draft_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    """Append audit rows for replays, exports, submissions and receipts; return the appended rows."""
+    """Append replays, exports, submissions and receipts to the audit log; return the new rows."""
     t = Tables(spark, root)
     replays = stock.replay_summary(t.ledger()).select(
         F.lit("replay").alias("action"),
@@ -287,9 +288,11 @@ def audit_trail(spark: SparkSession, root: str) -> DataFrame:
         purchasing.receive_decisions(t.order_requests, t.purchase_orders), "po_received"
     )
     rows = replays.unionByName(exports).unionByName(submitted).unionByName(received)
-    path = f"{run_dir(spark, 'audit')}/audit_log"
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(AUDIT_SCHEMA).parquet(path)
+    store = TableStore(spark, run_dir(spark, "audit"))
+    store.adopt("stored", {"audit_log": (f"{root}/audit_log.parquet", TABLES["audit_log"].toDDL())})
+    rows = rows.withColumn("created_at", F.current_timestamp())
+    store.commit("actions", append={"audit_log": numbered(store, "audit_log", rows, ["action", "organization_id", "detail"])})
+    return store.added("audit_log", store.version_of("stored")).select("action", "organization_id", "actor_id", "detail")
 
 
 # ---------------------------------------------------------------------------------

@@ -180,8 +180,10 @@ def stock_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_event_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Data rows of accepted CSV uploads as text; rejected files are reported separately."""
-    return csv_uploads.read_event_csv(Tables(spark, root).csv_uploads)
+    """Data rows of accepted CSV uploads as text; a report of the rejected files is stored."""
+    uploads = Tables(spark, root).csv_uploads
+    csv_uploads.rejected_uploads(uploads).write.parquet(f"{run_dir(spark, 'csv')}/rejected_uploads")
+    return csv_uploads.read_event_csv(uploads)
 
 
 def rejected_csv_uploads(spark: SparkSession, root: str) -> DataFrame:
@@ -275,14 +277,18 @@ def ingest_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_signatures(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each landed delivery's signature authenticates it."""
+    """Whether each landed delivery's signature authenticates it; failed ones are set aside."""
     t = Tables(spark, root)
+    quarantined = unauthentic_deliveries(t.webhook_deliveries, t.organizations)
+    quarantined.write.parquet(f"{run_dir(spark, 'signatures')}/quarantine")
     return webhooks.verify_signatures(t.webhook_deliveries, t.organizations)
 
 
 def flatten_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """One row per event of every valid envelope."""
-    return webhooks.flatten_payloads(Tables(spark, root).webhook_deliveries).drop("received_at")
+    """One row per event of every valid envelope; deliveries without one are set aside."""
+    deliveries = Tables(spark, root).webhook_deliveries
+    webhooks.rejected_envelopes(deliveries).write.parquet(f"{run_dir(spark, 'envelopes')}/quarantine")
+    return webhooks.flatten_payloads(deliveries).drop("received_at")
 
 
 def accepted_webhook_rows(deliveries: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -293,11 +299,16 @@ def accepted_webhook_rows(deliveries: DataFrame, organizations: DataFrame) -> Da
     return webhooks.flatten_payloads(deliveries).join(passed, "delivery_id", "left_semi")
 
 
-def quarantined_deliveries(deliveries: DataFrame, organizations: DataFrame) -> DataFrame:
-    """Deliveries rejected whole, with the reason."""
-    sig = webhooks.verify_signatures(deliveries, organizations).where(~F.col("passed")).select(
+def unauthentic_deliveries(deliveries: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Deliveries whose signature does not authenticate them."""
+    return webhooks.verify_signatures(deliveries, organizations).where(~F.col("passed")).select(
         "delivery_id", "organization_id", F.lit("signature").alias("reason")
     )
+
+
+def quarantined_deliveries(deliveries: DataFrame, organizations: DataFrame) -> DataFrame:
+    """Deliveries rejected whole, with the reason."""
+    sig = unauthentic_deliveries(deliveries, organizations)
     env = webhooks.rejected_envelopes(deliveries).join(sig.select("delivery_id"), "delivery_id", "left_anti")
     return sig.unionByName(env)
 

@@ -16,6 +16,7 @@ from larder.operators import quality, reports, stock, warehouse
 from larder.operators.selection import lower_median
 from larder.workspace import run_dir
 from larder.sources import lake
+from larder.sources.store import TableStore
 from larder.sources.tables import Tables
 
 # Instant of the stock-take and projection cut-over used by the reporting jobs.
@@ -196,13 +197,15 @@ def replay_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def update_state(spark: SparkSession, root: str) -> DataFrame:
-    """Fold the ledger rows after the cut-over into the projection built from those before."""
+    """Store the projection at the cut-over, then fold the ledger rows after it into that table."""
     t = Tables(spark, root)
     counted = F.col("organization_id").isNotNull() & F.col("quantity").isNotNull()
     cut = F.lit(STOCK_TAKE_INSTANT).cast("timestamp")
-    previous = stock.replay_state(t.ledger(counted & (F.col("created_at") < cut)))
+    store = TableStore(spark, run_dir(spark, "projection"))
+    store.commit("cut-over", replace={"inventory": stock.replay_state(t.ledger(counted & (F.col("created_at") < cut)))})
     batch = t.ledger(counted & (F.col("created_at") >= cut))
-    return stock.update_state(previous, batch)
+    store.commit("batch", replace={"inventory": stock.update_state(store.inventory, batch)})
+    return store.inventory
 
 
 def backfill_legacy_events(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +279,7 @@ def reconcile_export(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lake_root = run_dir(spark, "lake")
     lake.write_lake(lake.scan_ledger(t.ledger_events), lake_root, mode="overwrite")
-    return quality.reconcile_export(t.ledger(), lake.scan_lake(spark, lake_root))
+    return quality.reconcile_export(t.ledger(), lake.scan_lake(spark, lake_root), lake.stored_columns(spark, lake_root))
 
 
 def write_lake(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parse uploaded CSV files of stock rows, matched to columns by header name.
 
 Every upload is one row whose ``content`` holds the whole file, so parsing is a
-per-row expression: split into lines, split each line on commas outside quotes,
+per-row expression: split into lines, split each line into cells,
 unquote, and pick the required columns by their position in the header.  It runs
 in the JVM and distributes over uploads and lines alike.
 """
@@ -14,16 +14,14 @@ from pyspark.sql import functions as F
 # Columns an upload must name in its header (exact, case-sensitive).
 REQUIRED_COLUMNS = ["sku", "event_type", "quantity", "event_id"]
 
-# A comma followed by an even number of double quotes up to the end of the line
-# lies outside any quoted field.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-# A carriage return alone belongs to its cell.
-_LINE_BREAK = "\r?\n"
+# A cell is quoted (and may then hold line breaks) or runs to the next comma or line end.
+_CELL = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
+_LINE = rf"({_CELL}(?:,{_CELL})*+)(?:\n|\z)"
 
 
 def _fields(line) -> F.Column:
     """Split one CSV line into unquoted field values (``""`` inside quotes is one quote)."""
-    raw = F.split(line, _FIELD_SPLIT)
+    raw = F.regexp_extract_all(line, F.lit(rf"({_CELL})(?:,|\z)"), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
@@ -34,8 +32,12 @@ def _fields(line) -> F.Column:
 
 
 def _lines(content: F.Column) -> F.Column:
-    """The file's lines, a leading byte-order mark removed."""
-    return F.split(F.regexp_replace(content, "^\ufeff", ""), _LINE_BREAK)
+    """The file's lines without a leading byte-order mark; a quoted cell may span several.
+
+    Lines end in LF or CRLF; any other carriage return belongs to its cell.
+    """
+    lines = F.regexp_extract_all(F.regexp_replace(content, "^\ufeff", ""), F.lit(_LINE), F.lit(1))
+    return F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", ""))
 
 
 def upload_headers(uploads: DataFrame) -> DataFrame:

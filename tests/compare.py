@@ -12,7 +12,7 @@ import pandas as pd
 TABLES = [
     "organizations", "products", "recipe_items", "suppliers", "purchase_orders",
     "purchase_order_lines", "ledger_events", "stock_requests", "webhook_deliveries",
-    "csv_uploads", "order_requests", "catalog_changes",
+    "csv_uploads", "order_requests", "catalog_changes", "audit_log",
 ]
 
 

@@ -138,6 +138,33 @@ def test_stream_apply_events_equals_batch(spark):
     assert sorted(store.projection().collect()) == sorted(replayed.select(*store.projection().columns).collect())
 
 
+def test_stream_ingest_equals_batch_and_keeps_refused_deliveries(spark):
+    root = data_root("sf0.001")
+    t = Tables(spark, root)
+    src = _split_table(spark, root, "webhook_deliveries", 3, "delivery_id")
+    base = _fresh()
+    source = _stream(spark, src, t.webhook_deliveries.schema)
+    got = streaming.stream_ingest(spark, source, t, f"{base}/ledger", f"{base}/ck")
+    want = ledger_jobs.ingest_webhooks(spark, root)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+    aside = streaming.CommittedLedger(spark, t.ledger_events, f"{base}/ledger").quarantine()
+    refused = ledger_jobs.quarantined_deliveries(t.webhook_deliveries, t.organizations)
+    assert sorted(aside.collect()) == sorted(refused.select(*aside.columns).collect()) != []
+
+
+def test_reconciliation_sees_the_columns_that_files_hold(spark):
+    ledger = Tables(spark, data_root("sf0.001")).ledger().where("id < 200")
+    base = _fresh()
+    lake.write_lake(lake.scan_ledger(ledger), base)
+
+    def report():
+        return quality.reconcile_export(ledger, lake.scan_lake(spark, base), lake.stored_columns(spark, base)).first()
+
+    assert report()["schema_valid"] and report()["row_count_match"]
+    ledger.limit(1).withColumn("note", F.lit("x")).write.parquet(f"{base}/extra")
+    assert not report()["schema_valid"]
+
+
 def test_stream_export_equals_write_lake(spark):
     root = data_root("sf0.001")
     t = Tables(spark, root)

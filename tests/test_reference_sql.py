@@ -6,6 +6,7 @@ import pytest
 
 from larder.plans import catalog_jobs as cat
 from larder.plans import ledger_jobs as led
+from larder.plans import supply_jobs as sup
 from larder.plans import warehouse_jobs as w
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_root
@@ -58,6 +59,10 @@ CASES = {
     "apply_order_line_changes": (cat.apply_order_line_changes, cat.APPLY_ORDER_LINE_CHANGES_SQL),
     "apply_recipe_changes": (cat.apply_recipe_changes, cat.APPLY_RECIPE_CHANGES_SQL),
     "check_constraints": (w.check_constraints, w.CHECK_CONSTRAINTS_SQL),
+    "stock_turnover": (sup.stock_turnover, sup.STOCK_TURNOVER_SQL),
+    "supplier_lead_times": (sup.supplier_lead_times, sup.SUPPLIER_LEAD_TIMES_SQL),
+    "stock_valuation": (sup.stock_valuation, sup.STOCK_VALUATION_SQL),
+    "sellable_dishes": (sup.sellable_dishes, sup.SELLABLE_DISHES_SQL),
 }
 
 

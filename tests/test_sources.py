@@ -43,6 +43,19 @@ def test_csv_by_header_with_quotes_bom_crlf_and_blank_lines(spark):
     assert "sku" in rejected[0]["error"] and "quantity" in rejected[0]["error"]
 
 
+def test_csv_cells_may_hold_line_breaks(spark):
+    files = [
+        'sku,event_type,quantity,event_id,"long\nname"\r\nA,SALE,1,"k\r\n1",x\r\n\r\n"B\n\n,""b""",SALE,2,k2,y\r\n',
+        # A quote that is never closed, or inside a cell, is an ordinary character.
+        'sku,event_type,quantity,event_id\n5" pan,SALE,3,k3\n"open,SALE,4,k4\nC\rc,SALE,5,k5',
+    ]
+    rows = csv_uploads.read_event_csv(_uploads(spark, files)).orderBy("upload_id", "row_number").collect()
+    assert [(r["row_number"], r["sku"], r["quantity"], r["event_id"]) for r in rows] == [
+        (1, "A", "1", "k\r\n1"), (2, 'B\n\n,"b"', "2", "k2"),
+        (1, '5" pan', "3", "k3"), (2, '"open', "4", "k4"), (3, "C\rc", "5", "k5"),
+    ]
+
+
 def test_csv_parser_equals_python_csv_on_stored_uploads(spark):
     root = data_root("odd")
     t = spark.read.parquet(f"{root}/csv_uploads.parquet")
