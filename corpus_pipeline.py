@@ -43,8 +43,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by marks; n_chars follows the new text."""
-    found = personal_data.find_personal_data(docs, personal_data.sure_kinds(spark, docs))
-    return personal_data.redact(found).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    # The row travels as one column, so that its names can't clash with those of the finds.
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    clean = personal_data.redact(personal_data.find_personal_data(rows, personal_data.sure_kinds(spark, docs)))
+    row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
+    return clean.select(row.alias("row")).select("row.*").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
