@@ -1,14 +1,14 @@
-"""Dense new row ids in a given order, assigned without an unpartitioned window."""
+"""Dense row numbers in a given order, over all rows or within groups, without a task per group."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.workspace import materialize
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], start: int, name: str = "id") -> DataFrame:
+def assign_ids(df: DataFrame, order_cols: list[str | Column], start: int, name: str = "id") -> DataFrame:
     """Add ``name`` = ``start`` + 1, 2, ... following ``order_cols``.
 
     Rows are range-partitioned and sorted on ``order_cols``; each task numbers its
@@ -34,3 +34,14 @@ def assign_ids(df: DataFrame, order_cols: list[str], start: int, name: str = "id
         *df.columns,
         (F.lit(start) + F.col("_offset") + F.col("_local") + 1).cast("bigint").alias(name),
     )
+
+
+def positions(df: DataFrame, by: list[str], order_cols: list[str | Column]) -> DataFrame:
+    """Add ``position`` = 1, 2, ... within each ``by`` (not null) following ``order_cols``.
+
+    All rows are numbered together and each group's first number is taken off again, so a
+    group of any size is spread over the tasks.
+    """
+    placed = assign_ids(df, [*by, *order_cols], 0, "_place")
+    first = placed.groupBy(*by).agg(F.min("_place").alias("_first"))
+    return placed.join(first, by).select(*df.columns, (F.col("_place") - F.col("_first") + 1).cast("int").alias("position"))

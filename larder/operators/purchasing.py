@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.ids import positions
 LINE_ACTIONS = ("ADD_LINE", "UPDATE_LINE", "REMOVE_LINE")
 
 
@@ -365,16 +366,16 @@ def orders_with_lines(
         F.col("id").alias("supplier_id"),
         F.col("name").alias("supplier_name"),
     )
-    w = Window.partitionBy("organization_id").orderBy(F.desc("created_at"), F.desc("id"))
+    placed = positions(orders, ["organization_id"], [F.desc("created_at"), F.desc("id")])
     empty = F.array().cast(
         "array<struct<id:bigint,product_id:bigint,product_name:string,quantity:bigint,unit_cost:decimal(10,2)>>"
     )
     return (
-        orders.join(nested, ["id", "organization_id"], "left")
+        placed.join(nested, ["id", "organization_id"], "left")
         .join(sup, ["organization_id", "supplier_id"], "left")
         .select(
             "organization_id",
-            F.row_number().over(w).cast("int").alias("position"),
+            "position",
             "id",
             "supplier_id",
             "supplier_name",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.ids import positions
 from larder.schemas import K
 
 
@@ -205,14 +206,8 @@ def catalog_listing(products: DataFrame, suppliers: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("sku"),
         )
     )
-    w = Window.partitionBy("entity", "organization_id").orderBy("name", "id")
-    return both.select(
-        "entity",
-        "organization_id",
-        F.row_number().over(w).cast("int").alias("position"),
-        "id",
-        "name",
-        "sku",
+    return positions(both, ["entity", "organization_id"], ["name", "id"]).select(
+        "entity", "organization_id", "position", "id", "name", "sku"
     )
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import round_even, round_even_places
+from larder.operators.ids import positions
 from larder.schemas import K
 
 SAFETY_FACTOR = 0.20
@@ -58,15 +59,16 @@ def fleet_status(
     metrics rather than zeros.  ``urgency`` keeps only products of that urgency; the
     positions stay those of the full listing.
     """
-    base = products.select("organization_id", F.col("id").alias("product_id"), "name", "sku")
+    base = positions(
+        products.select("organization_id", F.col("id").alias("product_id"), "name", "sku"), ["organization_id"], ["name", "product_id"]
+    )
     stock = inventory.select(*K, F.col("quantity").alias("stock"))
-    w = Window.partitionBy("organization_id").orderBy("name", "product_id")
     fleet = (
         base.join(stock, K, "left")
         .join(advice.drop("current_inventory"), K, "left")
         .select(
             "organization_id",
-            F.row_number().over(w).cast("int").alias("position"),
+            "position",
             "product_id",
             "name",
             "sku",

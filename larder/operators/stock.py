@@ -133,3 +133,22 @@ def repair_tenants(ledger: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("organization_id", F.coalesce("organization_id", "product_org"))
         .select(*ledger.columns)
     )
+
+
+def repair_ledger(ledger: DataFrame, products: DataFrame) -> DataFrame:
+    """The ledger (each id once) with missing values filled in and a ``problem`` where that can't help.
+
+    Rows get their product's tenant, the key ``backfill_<id>`` and quantity 0 where these are
+    missing.  A row has a problem if its product is unknown (``unknown_product``) or another
+    tenant's (``wrong_tenant``), or if an earlier sound row has its key (``repeated_key``).  Only
+    the few repeated keys are joined back, so a key on very many rows burdens no task.
+    """
+    owners = products.select(F.col("id").alias("product_id"), F.col("organization_id").alias("owner"))
+    owned = ledger.join(owners, "product_id", "left").withColumn("organization_id", F.coalesce("organization_id", "owner"))
+    judged = repair_keys(owned).withColumn(
+        "problem", F.when(F.col("owner").isNull(), "unknown_product").when(F.col("organization_id") != F.col("owner"), "wrong_tenant")
+    )
+    key = ["organization_id", "event_id"]
+    repeated = judged.where("problem is null").groupBy(*key).agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    again = F.when(F.col("id") > F.col("first_id"), "repeated_key")
+    return judged.join(repeated, key, "left").select(*ledger.columns, F.coalesce("problem", again).alias("problem"))

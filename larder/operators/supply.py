@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.columns import utc_date
 from larder.schemas import K
 
 
@@ -23,19 +24,28 @@ def stock_turnover(closing: DataFrame, features: DataFrame) -> DataFrame:
     )
 
 
+def order_steps(audit_log: DataFrame) -> DataFrame:
+    """When each order was first logged as submitted and received (microseconds), by ``detail``."""
+    when = {a: F.min(F.when(F.col("action") == a, F.col("created_at"))) for a in ("po_submitted", "po_received")}
+    return audit_log.where(F.col("action").isin(*when)).groupBy("detail").agg(
+        F.unix_micros(when["po_submitted"]).alias("submitted"), F.unix_micros(when["po_received"]).alias("received")
+    )
+
+
+def _named_order(orders: DataFrame) -> DataFrame:
+    """``orders`` with the ``detail`` by which audit rows name them."""
+    return orders.withColumn("detail", F.concat(F.lit("purchase_order_id="), F.col("id").cast("string")))
+
+
 def supplier_lead_times(suppliers: DataFrame, orders: DataFrame, audit_log: DataFrame) -> DataFrame:
     """Days from submitting to receiving an order, per supplier, from the first audit row of each.
 
     An audit row names its order in ``detail``; its tenant is not used, since old rows carry a
     wrong one.  Orders without both rows, or received before they were submitted, don't count.
     """
-    when = {a: F.min(F.when(F.col("action") == a, F.col("created_at"))) for a in ("po_submitted", "po_received")}
-    steps = audit_log.where(F.col("action").isin(*when)).groupBy("detail").agg(
-        F.unix_micros(when["po_submitted"]).alias("submitted"), F.unix_micros(when["po_received"]).alias("received")
-    ).where("received >= submitted")
+    steps = order_steps(audit_log).where("received >= submitted")
     days = (F.col("received") - F.col("submitted")) / F.lit(86_400_000_000)
-    orders = orders.withColumn("detail", F.concat(F.lit("purchase_order_id="), F.col("id").cast("string")))
-    found = orders.join(steps, "detail").groupBy("organization_id", "supplier_id").agg(
+    found = _named_order(orders).join(steps, "detail").groupBy("organization_id", "supplier_id").agg(
         F.count("*").alias("n"), F.avg(days).alias("average_days"), F.max(days).alias("longest_days")
     )
     named = suppliers.select("organization_id", F.col("id").alias("supplier_id"), "name")
@@ -44,16 +54,20 @@ def supplier_lead_times(suppliers: DataFrame, orders: DataFrame, audit_log: Data
     )
 
 
-def stock_valuation(inventory: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stock on hand times the average cost paid per unit, over lines of received orders.
+def average_costs(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Average cost paid per unit of a product, over lines of received orders.
 
     Lines without a cost are left out; a cost of zero is a cost.
     """
     received = orders.where("status = 'RECEIVED'").select(F.col("id").alias("purchase_order_id"), "organization_id")
     paid = lines.where("unit_cost is not null").join(received, ["purchase_order_id", "organization_id"], "left_semi")
     cost = F.sum(F.col("unit_cost") * F.col("quantity")).cast("double") / F.sum("quantity")
-    costs = paid.groupBy(*K).agg(cost.alias("average_cost"))
-    return inventory.join(costs, K, "left").select(
+    return paid.groupBy(*K).agg(cost.alias("average_cost"))
+
+
+def stock_valuation(inventory: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stock on hand times the average cost paid per unit."""
+    return inventory.join(average_costs(orders, lines), K, "left").select(
         *K, "quantity", "average_cost", (F.col("quantity") * F.col("average_cost")).alias("stock_value")
     )
 
@@ -89,3 +103,39 @@ def last_suppliers(orders: DataFrame, lines: DataFrame, suppliers: DataFrame) ->
     return ordered.groupBy(*K).agg(F.max(F.struct("placed", "supplier_id", "created_by_id")).alias("last")).select(
         *K, "last.supplier_id", "last.created_by_id", "last.placed"
     )
+
+
+def reorder_dates(
+    forecast: DataFrame, inventory: DataFrame, suppliers: DataFrame, orders: DataFrame, lines: DataFrame, audit_log: DataFrame
+) -> DataFrame:
+    """The day on which each forecast product runs out, and by when to order it again.
+
+    Stock at the close of a day is today's, plus what open orders bring, minus the forecast
+    demand up to then.  An open order arrives its supplier's average lead time after it was
+    submitted; one that is overdue is expected on the first day, and one whose supplier never
+    delivered is not counted on.
+    """
+    lead = F.ceil("average_days").cast("int").alias("lead_days")
+    leads = supplier_lead_times(suppliers, orders, audit_log).select("organization_id", "supplier_id", lead)
+    submitted = _named_order(orders.where("status = 'SUBMITTED'")).join(order_steps(audit_log), "detail", "left")
+    submitted = submitted.join(leads.where("lead_days is not null"), ["organization_id", "supplier_id"])
+    sent = utc_date(F.coalesce(F.timestamp_micros("submitted"), "created_at"))
+    due = submitted.select("organization_id", F.col("id").alias("purchase_order_id"), F.date_add(sent, F.col("lead_days")).alias("due"))
+    span = forecast.groupBy(*K).agg(F.min("ds").alias("first_day"), F.max("ds").alias("last_day"))
+    arriving = lines.select(*K, "purchase_order_id", "quantity").join(due, ["organization_id", "purchase_order_id"]).join(span, K)
+    arriving = arriving.where("due <= last_day").groupBy(*K, F.greatest("due", "first_day").alias("ds")).agg(F.sum("quantity").alias("arrived"))
+    # A window holds one row per forecast day of a product.
+    so_far = Window.partitionBy(*K).orderBy("ds")
+    on_hand = inventory.select(*K, F.col("quantity").alias("current_inventory"))
+    days = forecast.join(arriving, [*K, "ds"], "left").join(on_hand, K, "left").select(
+        *K, "ds", "arrived", F.coalesce("current_inventory", F.lit(0)).alias("current_inventory"),
+        F.coalesce(F.sum("arrived").over(so_far), F.lit(0)).alias("arrived_so_far"), F.sum(F.greatest("yhat", F.lit(0.0))).over(so_far).alias("demand"),
+    )
+    empty = F.col("current_inventory") + F.col("arrived_so_far") - F.col("demand") <= 0
+    products = days.groupBy(*K, "current_inventory").agg(
+        F.coalesce(F.sum("arrived"), F.lit(0)).alias("incoming"), F.min(F.when(empty, F.col("ds"))).alias("run_out_date")
+    )
+    usual = last_suppliers(orders, lines, suppliers).select(*K, "supplier_id").join(leads, ["organization_id", "supplier_id"], "left")
+    return products.join(usual, K, "left").select(
+        *K, "current_inventory", "incoming", "run_out_date", "supplier_id", F.date_sub("run_out_date", F.col("lead_days")).alias("order_by")
+    )

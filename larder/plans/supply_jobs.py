@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import features as feat
-from larder.operators import reports, stock, supply, warehouse
-from larder.plans import forecast_jobs
+from larder.operators import costing, reports, skus, stock, supply, warehouse
+from larder.operators import forecast as fc
+from larder.plans import forecast_jobs, ledger_jobs
 from larder.plans.intake_jobs import Current, numbered, open_state
 from larder.plans.warehouse_jobs import DAILY_CLOSING_STOCK_SQL, DAILY_FEATURES_SQL
 from larder.schemas import K
+from larder.sources import csv_uploads
 from larder.sources.store import TableStore
 from larder.sources.tables import Tables
 from larder.workspace import materialize, run_dir
@@ -41,6 +43,38 @@ def sellable_dishes(spark: SparkSession, root: str) -> DataFrame:
     return supply.sellable_dishes(t.recipe_items, stock.replay_state(t.ledger()))
 
 
+def cost_of_goods_sold(spark: SparkSession, root: str) -> DataFrame:
+    """What sold, wasted and damaged units cost each month, first in, first out."""
+    t = Tables(spark, root)
+    moves = reports.product_events(t.ledger(F.col("quantity") != 0), t.products)
+    return costing.cost_of_goods_sold(materialize(moves.drop("created_by_id"), spark, "moves"), t.purchase_order_lines)
+
+
+def dish_costs(spark: SparkSession, root: str) -> DataFrame:
+    """What the ingredients of each dish cost, through dishes used in other dishes."""
+    t = Tables(spark, root)
+    known = t.products.select("organization_id", F.col("id").alias("product_id"))
+    costs = supply.average_costs(t.purchase_orders, t.purchase_order_lines).join(known, K, "left_semi")
+    return costing.dish_costs(t.recipe_items, costs)
+
+
+def reorder_dates(spark: SparkSession, root: str) -> DataFrame:
+    """When each product runs out in the next 28 days, and by when to reorder it."""
+    t = Tables(spark, root)
+    forecast = fc.forecast_demand(fc.fit_models(forecast_jobs.series_of(spark, t)), days=28)
+    return supply.reorder_dates(
+        forecast, stock.current_inventory(t.products, t.ledger()), t.suppliers, t.purchase_orders, t.purchase_order_lines, t.audit_log
+    )
+
+
+def suggest_skus(spark: SparkSession, root: str) -> DataFrame:
+    """The product that each unknown SKU in uploaded files and authentic deliveries was meant to name."""
+    t = Tables(spark, root)
+    columns = ["organization_id", "sku"]
+    delivered = ledger_jobs.accepted_webhook_rows(t.webhook_deliveries, t.organizations).select(*columns)
+    return skus.suggest_skus(csv_uploads.read_event_csv(t.csv_uploads).select(*columns).unionByName(delivered), t.products)
+
+
 def replenish(t: Current, batch: str, advice: DataFrame) -> DataFrame:
     """Order what ``advice`` recommends: one draft per tenant and supplier, one line per product.
 
@@ -119,3 +153,47 @@ allowed AS (
   FROM takes LEFT JOIN stock USING (organization_id, product_id) GROUP BY ALL)
 SELECT organization_id, dish AS product_id, units AS sellable_units, product_id AS limiting_product_id
 FROM allowed QUALIFY row_number() OVER (PARTITION BY organization_id, dish ORDER BY units, allowed.product_id) = 1"""
+
+COST_OF_GOODS_SOLD_SQL = """
+WITH placed AS (
+  SELECT l.*, SUM(ABS(quantity)) OVER (PARTITION BY organization_id, product_id, quantity > 0 ORDER BY created_at, id) AS past
+  FROM (SELECT DISTINCT * FROM ledger_events) l
+  WHERE quantity <> 0 AND (product_id, organization_id) IN (SELECT (id, organization_id) FROM products)),
+received AS (
+  SELECT i.organization_id, i.product_id, i.past - i.quantity AS start, i.past, unit_cost
+  FROM placed i JOIN purchase_order_lines l ON l.organization_id = i.organization_id AND l.product_id = i.product_id
+   AND i.event_id = 'po-' || l.purchase_order_id || '-line-' || l.id
+  WHERE i.quantity > 0 AND unit_cost IS NOT NULL),
+taken AS (SELECT *, past + quantity AS start, strftime(timezone('UTC', created_at), '%Y-%m') AS month FROM placed WHERE quantity < 0),
+costed AS (
+  SELECT t.id, SUM(LEAST(t.past, r.past) - GREATEST(t.start, r.start)) AS units, SUM((LEAST(t.past, r.past) - GREATEST(t.start, r.start)) * unit_cost) AS cost
+  FROM taken t JOIN received r ON r.organization_id = t.organization_id AND r.product_id = t.product_id AND r.start < t.past AND t.start < r.past
+  GROUP BY t.id)
+SELECT organization_id, product_id, month, event_type, CAST(SUM(-quantity) AS BIGINT) AS units_out,
+       CAST(COALESCE(SUM(units), 0) AS BIGINT) AS units_costed, SUM(cost) AS cost
+FROM taken LEFT JOIN costed USING (id) GROUP BY ALL"""
+
+DISH_COSTS_SQL = """
+WITH RECURSIVE recipe AS (
+  SELECT organization_id, finished_product_id AS dish, component_product_id AS part, SUM(quantity) AS amount FROM recipe_items GROUP BY ALL),
+reach AS (
+  SELECT organization_id, dish, part FROM recipe
+  UNION SELECT r.organization_id, r.dish, e.part FROM reach r JOIN recipe e ON e.organization_id = r.organization_id AND e.dish = r.part),
+endless AS (
+  SELECT organization_id, dish FROM reach WHERE dish = part
+  UNION SELECT r.organization_id, r.dish FROM reach r JOIN reach l ON l.organization_id = r.organization_id AND l.dish = r.part AND l.dish = l.part),
+needs AS (
+  SELECT organization_id, dish, part, amount FROM recipe ANTI JOIN endless USING (organization_id, dish)
+  UNION ALL SELECT n.organization_id, n.dish, e.part, n.amount * e.amount FROM needs n JOIN recipe e ON e.organization_id = n.organization_id AND e.dish = n.part),
+base AS (
+  SELECT organization_id, dish, part, SUM(amount) AS amount FROM needs
+  WHERE (organization_id, part) NOT IN (SELECT (organization_id, dish) FROM recipe) GROUP BY ALL),
+costs AS (
+  SELECT l.organization_id, l.product_id AS part, CAST(SUM(l.unit_cost * l.quantity) AS DOUBLE) / SUM(l.quantity) AS average_cost
+  FROM purchase_order_lines l JOIN purchase_orders o ON o.id = l.purchase_order_id AND o.organization_id = l.organization_id
+  JOIN products p ON p.id = l.product_id AND p.organization_id = l.organization_id
+  WHERE o.status = 'RECEIVED' AND l.unit_cost IS NOT NULL GROUP BY ALL)
+SELECT organization_id, dish AS product_id, false AS circular, COUNT(*) AS base_ingredients,
+       COUNT(*) - COUNT(average_cost) AS unpriced_ingredients, SUM(amount * average_cost) AS cost
+FROM base LEFT JOIN costs USING (organization_id, part) GROUP BY ALL
+UNION ALL SELECT organization_id, dish, true, NULL, NULL, NULL FROM endless"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import quality, reports, stock, warehouse
 from larder.operators.selection import lower_median
-from larder.workspace import run_dir
+from larder.workspace import materialize, run_dir
 from larder.sources import lake
 from larder.sources.store import TableStore
 from larder.sources.tables import Tables
@@ -215,6 +215,22 @@ def backfill_legacy_events(spark: SparkSession, root: str) -> DataFrame:
     return stock.backfill_legacy_events(t.ledger())
 
 
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the ledger so that it keeps all constraints, and set the other rows aside.
+
+    The repaired ledger is tested before it is stored together with the rows set aside and
+    the stock projection rebuilt from what was kept; if a test fails, nothing is stored.
+    """
+    t = Tables(spark, root)
+    rows = materialize(stock.repair_ledger(t.ledger(), t.products), spark, "repaired-rows")
+    kept = rows.where("problem is null").drop("problem")
+    quality.require_passing(quality.run_data_tests(warehouse.stage_events(kept), warehouse.dim_products(t.products)))
+    TableStore(spark, run_dir(spark, "repaired_ledger")).commit("repair", replace={
+        "ledger_events": kept, "quarantined_events": rows.where("problem is not null"), "inventory": stock.replay_state(kept),
+    })
+    return rows.select("id", "organization_id", "event_id", "quantity", "problem")
+
+
 def backfill_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Tenants copied from products onto ledger rows without one; the repaired ledger is written."""
     t = Tables(spark, root)
@@ -685,3 +701,13 @@ UNION ALL
 SELECT 'line_product_fk', 'purchase_order_lines', id FROM purchase_order_lines l
 WHERE product_id IS NOT NULL AND organization_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM products p WHERE p.id = l.product_id AND p.organization_id = l.organization_id)"""
+
+REPAIR_LEDGER_SQL = """
+WITH judged AS (
+  SELECT l.id, COALESCE(l.organization_id, p.organization_id) AS organization_id, COALESCE(event_id, 'backfill_' || l.id) AS event_id,
+         COALESCE(quantity, 0) AS quantity,
+         CASE WHEN p.id IS NULL THEN 'unknown_product' WHEN l.organization_id <> p.organization_id THEN 'wrong_tenant' END AS problem
+  FROM (SELECT DISTINCT * FROM ledger_events) l LEFT JOIN products p ON p.id = l.product_id)
+SELECT id, organization_id, event_id, quantity,
+       COALESCE(problem, CASE WHEN id > MIN(id) FILTER (problem IS NULL) OVER (PARTITION BY organization_id, event_id) THEN 'repeated_key' END) AS problem
+FROM judged"""

@@ -63,6 +63,9 @@ CASES = {
     "supplier_lead_times": (sup.supplier_lead_times, sup.SUPPLIER_LEAD_TIMES_SQL),
     "stock_valuation": (sup.stock_valuation, sup.STOCK_VALUATION_SQL),
     "sellable_dishes": (sup.sellable_dishes, sup.SELLABLE_DISHES_SQL),
+    "cost_of_goods_sold": (sup.cost_of_goods_sold, sup.COST_OF_GOODS_SOLD_SQL),
+    "dish_costs": (sup.dish_costs, sup.DISH_COSTS_SQL),
+    "repair_ledger": (w.repair_ledger, w.REPAIR_LEDGER_SQL),
 }
 
 
