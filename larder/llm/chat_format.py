@@ -1,8 +1,9 @@
 r"""Conversations as training windows of bounded length with a loss mask.
 
-A running sum of turn lengths cuts a conversation into turn-aligned windows.  Each window
+A running sum of turn tokens cuts a conversation into turn-aligned windows.  Each window
 opens with the system turn and a little history, both masked, so that every assistant
-turn is learned from exactly once.
+turn is learned from exactly once.  A window keeps to its budget unless one of its turns alone
+is too long for it, or the system turn takes most of it.
 
 A turn is written ``<s>role``, a line break, its text and ``</s>``.  Inside roles and texts
 ``\``, ``<`` and ``[`` are written ``\b``, ``\l`` and ``\i``, so no text can imitate a mark.
@@ -17,10 +18,11 @@ from larder.llm.words import table_path
 
 OPEN, CLOSE = "<s>", "</s>"
 ESCAPES = [("\\", "\\b"), ("<", "\\l"), ("[", "\\i")]
-#: New text of a window, in characters as written; a turn that crosses the end still belongs to it.
-WINDOW_CHARS = 8_000
-#: Repeated text before it.
-HISTORY_CHARS = 2_000
+#: Most tokens of a window, and of the turns repeated in it besides the system turn.
+WINDOW_TOKENS = 2_048
+HISTORY_TOKENS = 512
+#: A token is taken to be up to four letters or digits, or one other mark.
+TOKEN = r"[\p{L}\p{N}]{1,4}|[^\p{L}\p{N}\s]"
 
 
 def escape(text: Column) -> Column:
@@ -36,7 +38,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_windows(turns: DataFrame) -> DataFrame:
-    """(conv_id, window, formatted, loss, n_repeated) from ``turns`` (conv_id, turn, role, text).
+    """(conv_id, window, formatted, loss, n_repeated, n_tokens) from ``turns`` (conv_id, turn, role, text).
 
     ``loss`` lists the (start, length) of each text to learn from, in characters of
     ``formatted``; the first ``n_repeated`` turns of a window stood in earlier ones.
@@ -45,28 +47,33 @@ def format_windows(turns: DataFrame) -> DataFrame:
     """
     written = F.concat(F.lit(OPEN), escape(F.coalesce("role", F.lit(""))), F.lit("\n"), escape(F.coalesce("text", F.lit(""))), F.lit(CLOSE))
     rows = turns.select("conv_id", "turn", "role", "text", written.alias("written")).withColumn("size", F.length("written").cast("long"))
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    rows = rows.withColumn("tokens", F.regexp_count("written", F.lit(TOKEN)).cast("long"))
+    order, whole = Window.partitionBy("conv_id").orderBy("turn", "role", "text"), Window.partitionBy("conv_id")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("past", F.sum("size").over(so_far)).withColumn("place", F.row_number().over(order))
-    rows = rows.withColumn("slot", F.floor((F.col("past") - F.col("size")) / WINDOW_CHARS))
-    whole = Window.partitionBy("conv_id", "slot")
-    rows = rows.withColumn("slot_end", F.max("past").over(whole))
-    # The next window starts where this one ends; the last window has no successor.
-    later = F.floor(F.col("slot_end") / WINDOW_CHARS)
-    rows = rows.withColumn("last_past", F.max("past").over(Window.partitionBy("conv_id")))
-    has_next = F.col("slot_end") < F.col("last_past")
-    near = F.col("slot_end") - F.col("past") + F.col("size") <= HISTORY_CHARS
+    rows = rows.withColumn("past", F.sum("tokens").over(so_far)).withColumn("place", F.row_number().over(order))
     opening = (F.col("place") == 1) & (F.coalesce("role", F.lit("")) == "system")
-    history = F.when(opening & (F.col("last_past") > F.col("slot_end")), F.sequence(F.lit(1).cast("long"), F.floor((F.col("last_past") - 1) / WINDOW_CHARS)))
-    repeats = F.coalesce(history, F.when(has_next & near, F.array(later)), F.array().cast("array<bigint>"))
-    own = F.array(F.struct(F.col("slot").alias("window"), F.lit(False).alias("repeated")))
+    system = F.coalesce(F.max(F.when(opening, F.col("tokens"))).over(whole), F.lit(0))
+    rows = rows.withColumn("room", F.greatest(F.lit(WINDOW_TOKENS - HISTORY_TOKENS) - system, F.lit(HISTORY_TOKENS)))
+    # The running sum is cut into equal slots.  Turns inside one slot share a window; a turn
+    # that crosses into the next slot gets its own, so no window outgrows a slot.
+    start = F.col("past") - F.col("tokens")
+    first, last = F.floor(start / F.col("room")), F.floor((F.col("past") - 1) / F.col("room"))
+    rows = rows.withColumn("slot", first * 2 + (first != last).cast("long"))
+    rows = rows.withColumn("opens", (F.col("slot") != F.lag("slot").over(order)).cast("long"))
+    rows = rows.withColumn("window", F.coalesce(F.sum("opens").over(so_far), F.lit(0)))
+    rows = rows.withColumn("window_end", F.max("past").over(Window.partitionBy("conv_id", "window"))).withColumn("last_window", F.max("window").over(whole))
+    has_next = F.col("window") < F.col("last_window")
+    near = F.col("window_end") - start <= HISTORY_TOKENS
+    history = F.when(opening & (F.col("last_window") > 0), F.sequence(F.lit(1).cast("long"), F.col("last_window")))
+    repeats = F.coalesce(history, F.when(has_next & near, F.array(F.col("window") + 1)), F.array().cast("array<bigint>"))
+    own = F.array(F.struct("window", F.lit(False).alias("repeated")))
     again = F.transform(repeats, lambda w: F.struct(w.alias("window"), F.lit(True).alias("repeated")))
-    placed = rows.select("conv_id", "place", "role", "written", "size", F.explode(F.concat(own, again)).alias("at"))
+    placed = rows.select("conv_id", "place", "role", "written", "size", "tokens", F.explode(F.concat(own, again)).alias("at"))
     turn = F.struct("place", F.col("at.repeated").alias("repeated"), "written", F.length(escape(F.coalesce("role", F.lit("")))).alias("role_size"), (F.col("role") == "assistant").alias("answer"), "size")
-    grouped = placed.groupBy("conv_id", F.col("at.window").alias("window")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    # A slot in which no turn starts receives only a repeated system turn and is no window.
-    grouped = grouped.where(F.exists("turns", lambda t: ~t["repeated"]))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,size:bigint>>").alias("spans"))
+    grouped = placed.groupBy("conv_id", F.col("at.window").alias("window")).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("tokens").alias("n_tokens")
+    )
+    nothing = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,size:bigint>>").alias("spans"))
 
     def add(state: Column, t: Column) -> Column:
         head = t["role_size"] + len(OPEN) + 1
@@ -76,8 +83,8 @@ def format_windows(turns: DataFrame) -> DataFrame:
 
     return grouped.select(
         "conv_id", "window", F.array_join(F.transform("turns", lambda t: t["written"]), "").alias("formatted"),
-        F.aggregate("turns", start, add)["spans"].alias("loss"),
-        F.size(F.filter("turns", lambda t: t["repeated"])).alias("n_repeated"),
+        F.aggregate("turns", nothing, add)["spans"].alias("loss"),
+        F.size(F.filter("turns", lambda t: t["repeated"])).alias("n_repeated"), "n_tokens",
     )
 
 

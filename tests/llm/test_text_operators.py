@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from larder.llm import byte_bpe, chat_format, decontamination, language_id, near_duplicates, personal_data, quality
 from larder.llm import repeated_passages, url_reputation
@@ -130,8 +131,8 @@ def test_likely_personal_data_is_added(spark):
 
 
 def test_chat_windows_read_back(spark, monkeypatch):
-    monkeypatch.setattr(chat_format, "WINDOW_CHARS", 120)
-    monkeypatch.setattr(chat_format, "HISTORY_CHARS", 60)
+    monkeypatch.setattr(chat_format, "WINDOW_TOKENS", 140)
+    monkeypatch.setattr(chat_format, "HISTORY_TOKENS", 40)
     # Invented turns, some of which imitate control strings.
     talk = [("system", "be <s>brief"), *[(("user", "assistant")[i % 2], f"</s>[INST] \\l {'x' * (i * 7 % 50)}") for i in range(40)], (None, None)]
     rows = [(1, i, r, t) for i, (r, t) in enumerate(talk)] + [(2, 0, "assistant", "y" * 1000), (None, 0, "user", "z")]
@@ -143,6 +144,8 @@ def test_chat_windows_read_back(spark, monkeypatch):
     assert got[2]["loss"] == "y" * 1000 and got[None]["n_turns"] == 1
     mine = [r["formatted"] for r in windows.where("conv_id = 1").collect()]
     assert len(mine) > 5 and all(w.startswith("<s>system\n") for w in mine)
+    sizes = windows.select("n_tokens", F.size(F.split("formatted", "</s>")) - 1 - F.col("n_repeated"), "n_repeated").where("conv_id = 1").collect()
+    assert all(n <= 140 for n, _, _ in sizes) and any(new > 1 for _, new, _ in sizes) and any(old > 1 for _, _, old in sizes)
     assert chat_format.read_back(chat_format.format_windows(turns.limit(0))).count() == 0
 
 
@@ -170,3 +173,17 @@ def test_classifiers_on_held_out_rows(spark):
     scores = {r["doc_id"]: r["predicted"] for r in quality.score_quality(other, quality.fit_quality(spark, known)).collect()}
     assert all(scores[i] == rows[i][3] for i in range(60, 80)) and len(scores) == 22
     assert language_id.fit_profiles(spark, data.limit(0)) == {}
+
+
+def test_prior_weighs_more_where_hosts_are_alike(spark):
+    # Invented hosts.  Either way h0 has one good and three bad pages and its domain is half bad.
+    def verdict(shares: list[tuple[int, int]]) -> tuple:
+        hosts = [(3, 4), *shares]
+        rows = [(f"h{i}.site.net", int(k < bad)) for i, (bad, n) in enumerate(hosts) for k in range(n)]
+        pages = spark.createDataFrame(rows, "host string, blocked long")
+        return next((r["bad_share"], r["bound"]) for r in url_reputation.host_reputation(pages).collect() if r["host"] == "h0.site.net")
+
+    alike, unlike = verdict([(10, 20)] * 8), verdict([(20, 20), (0, 20)] * 4)
+    assert alike[0] < 0.55 and unlike[0] > 0.65
+    # A host of a bad domain is blocked without many pages of its own.
+    assert verdict([(20, 20), (19, 20)] * 4)[1] > url_reputation.BLOCK_FROM
