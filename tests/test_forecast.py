@@ -152,6 +152,16 @@ def test_changepoint_models_one_row_per_product(spark):
     assert all(r["mae"] >= 0 for r in rows)
 
 
+def test_series_fitted_together_equal_series_fitted_alone():
+    days = np.arange(20000, 20090)
+    rng = np.random.default_rng(5)
+    series = [(days[:n], rng.poisson(4 + days[:n] % 7).astype(float)) for n in (14, 20, 60, 90)]
+    for alone, together in zip([changepoint.fit_one(*one) for one in series], changepoint.fit_many(series)):
+        assert len(alone["deltas"]) == len(together["deltas"])
+        assert together["deltas"] == pytest.approx(alone["deltas"], abs=1e-12)
+        assert together["mae"] == pytest.approx(alone["mae"])
+
+
 def test_rolling_forecasts_equal_daily_refits(spark):
     # Invented sales of two products, one with gaps of more than a week.
     start = dt.date(2025, 1, 6)
