@@ -4,8 +4,9 @@ The model of a product is ``y = level[weekday] + slope * t`` with ``t`` the days
 its first training date: a linear trend plus weekly seasonality.  On daily data a
 weekly Fourier series of order 3 plus an intercept spans exactly the seven weekday
 levels, so this is the least-squares fit of the trend-plus-weekly form.  It is
-computed with two grouped aggregates of exact integer sums, so fitting every
-product is one shuffle and the same rows always give the same model.  Intervals
+computed from exact integer sums per product and weekday, without joining the series
+to itself, so a task holds a few sums per product and never the series, and the same
+rows always give the same model.  Intervals
 are ``yhat +/- 1.96 * sigma`` with ``sigma`` the residual standard error.
 """
 
@@ -19,6 +20,7 @@ from larder.schemas import K
 
 MIN_TRAINING_ROWS = 14
 Z95 = 1.959963984540054
+_SUM_TYPES = {"n": "bigint", "st": "bigint", "sy": "decimal(34,6)", "stt": "bigint", "sty": "decimal(38,6)", "syy": "decimal(38,6)"}
 
 
 def training_series(features: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
@@ -41,87 +43,89 @@ def _weekday(ds) -> F.Column:
     return ((F.dayofweek(ds) + 5) % 7).cast("int")
 
 
-def fit_models(series: DataFrame, weekly: bool = True) -> DataFrame:
-    """Fit one model per product of ``series`` (columns K, ds, y).
+def _cells(rows: DataFrame, used=None, *carried) -> DataFrame:
+    """Per product its first and last date, rows, and ``cells``: exact sums for each weekday.
 
-    Returns K, training_rows, first_date, last_date, slope, levels (seven weekday
-    levels, Monday first), sigma.  Without ``weekly`` the seven levels are equal,
-    which is the plain linear trend.  An unseen weekday takes the mean of the
-    fitted levels.
+    Days are counted from 1970-01-01 and demand is fixed-point, so the sums do not depend on
+    the order in which partitions are merged.  Only rows that meet ``used`` count.  ``carried``
+    are array aggregates over all rows, concatenated per product.
     """
-    spans = series.groupBy(*K).agg(
-        F.count("*").alias("training_rows"),
-        F.min("ds").alias("first_date"),
-        F.max("ds").alias("last_date"),
-    )
-    pts = series.join(spans, K).select(
-        *K,
-        F.datediff("ds", "first_date").cast("bigint").alias("t"),
-        F.col("y").cast("decimal(24,6)").alias("yi"),
-        (_weekday("ds") if weekly else F.lit(0)).alias("w"),
-    )
-    # Exact moments per (product, weekday): integer days and fixed-point demand, so the
-    # sums do not depend on the order in which partitions are merged.
-    mom = pts.groupBy(*K, "w").agg(
-        F.count("*").alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("yi").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("yi")).alias("sty"),
-        F.sum(F.col("yi") * F.col("yi")).alias("syy"),
-    )
-    n = F.col("n").cast("double")
-    mom = mom.select(
-        *K,
-        "w",
-        "n",
-        *[F.col(c).cast("double").alias(c) for c in ("st", "sy", "stt", "sty", "syy")],
-    ).select(
-        *K,
-        "w",
-        "n",
-        (F.col("st") / n).alias("mt"),
-        (F.col("sy") / n).alias("my"),
-        (F.col("stt") - F.col("st") * F.col("st") / n).alias("sxx"),
-        (F.col("sty") - F.col("st") * F.col("sy") / n).alias("sxy"),
-        (F.col("syy") - F.col("sy") * F.col("sy") / n).alias("syy"),
-    )
-    per = mom.groupBy(*K).agg(
-        F.sum("sxx").alias("sxx"),
-        F.sum("sxy").alias("sxy"),
-        F.sum("syy").alias("syy"),
-        F.sum("n").alias("n"),
-        F.count("*").alias("groups"),
-        F.collect_list(F.struct("w", "mt", "my")).alias("cells"),
+    used = F.lit(True) if used is None else used
+    day = F.unix_date("ds").cast("bigint")
+    y = F.col("y").cast("decimal(24,6)")
+    terms = {"n": F.lit(1).cast("bigint"), "st": day, "sy": y, "stt": day * day, "sty": day * y, "syy": y * y}
+    sums = rows.dropna(subset=K).groupBy(*K, _weekday("ds").alias("w")).agg(
+        F.min(F.when(used, F.col("ds"))).alias("first_date"),
+        F.max(F.when(used, F.col("ds"))).alias("last_date"),
+        *[F.sum(F.when(used, term)).alias(name) for name, term in terms.items()],
+        *[array.alias(name) for name, array in carried],
     )
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0))
-    per = per.withColumn("slope", slope)
-    cell_level = F.map_from_entries(
-        F.transform("cells", lambda c: F.struct(c["w"], c["my"] - F.col("slope") * c["mt"]))
+    return sums.groupBy(*K).agg(
+        F.sum("n").alias("training_rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sort_array(F.collect_list(F.when(F.col("n") > 0, F.struct("w", *terms)))).alias("cells"),
+        *[F.flatten(F.collect_list(name)).alias(name) for name, _ in carried],
     )
-    per = per.withColumn("lv", cell_level)
-    mean_level = F.aggregate(F.map_values("lv"), F.lit(0.0), lambda a, x: a + x) / F.size("lv")
+
+
+def _fit(products: DataFrame, weekly: bool = True) -> DataFrame:
+    """Add slope, levels (seven, Monday first) and sigma to rows of :func:`_cells`."""
+    cells = F.col("cells")
+    if not weekly:
+        # The plain trend has one level: the cells of all weekdays make one.
+        names = ["n", "st", "sy", "stt", "sty", "syy"]
+        cells = F.array(F.aggregate(
+            F.slice(cells, 2, 6), F.element_at(cells, 1),
+            lambda a, c: F.struct(a["w"].alias("w"), *[(a[x] + c[x]).cast(_SUM_TYPES[x]).alias(x) for x in names]),
+        ))
+    start = F.unix_date("first_date").cast("bigint")
+
+    def centred(c) -> F.Column:
+        # Days since the first date, still exact.
+        n, sy, syy = (c[x].cast("double") for x in ("n", "sy", "syy"))
+        st = (c["st"] - start * c["n"]).cast("double")
+        stt = (c["stt"] - 2 * start * c["st"] + start * start * c["n"]).cast("double")
+        sty = (c["sty"] - start * c["sy"]).cast("double")
+        return F.struct(
+            c["w"].alias("w"), (st / n).alias("mt"), (sy / n).alias("my"),
+            (stt - st * st / n).alias("sxx"), (sty - st * sy / n).alias("sxy"), (syy - sy * sy / n).alias("syy"),
+        )
+
+    def total(name: str) -> F.Column:
+        return F.aggregate("centred", F.lit(0.0), lambda a, c: a + c[name])
+
+    per = products.withColumn("centred", F.transform(cells, centred))
+    per = per.withColumns({name: total(name) for name in ("sxx", "sxy", "syy")})
+    per = per.withColumn("slope", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)))
+    per = per.withColumn("lv", F.map_from_entries(
+        F.transform("centred", lambda c: F.struct(c["w"], c["my"] - F.col("slope") * c["mt"]))
+    ))
+    per = per.withColumn("mean_level", F.aggregate(F.map_values("lv"), F.lit(0.0), lambda a, x: a + x) / F.size("lv"))
     if weekly:
         levels = F.transform(
-            F.sequence(F.lit(0), F.lit(6)), lambda i: F.coalesce(F.element_at("lv", i), mean_level)
+            F.sequence(F.lit(0), F.lit(6)), lambda i: F.coalesce(F.element_at("lv", i), F.col("mean_level"))
         )
     else:
-        levels = F.array_repeat(F.element_at("lv", F.lit(0)), 7)
+        levels = F.array_repeat("mean_level", 7)
     sse = F.greatest(
         F.lit(0.0),
         F.col("syy") - 2 * F.col("slope") * F.col("sxy") + F.col("slope") ** 2 * F.col("sxx"),
     )
-    dof = F.col("n") - F.col("groups") - 1
+    dof = F.col("training_rows") - F.size("centred") - 1
     sigma = F.when(dof > 0, F.sqrt(sse / dof)).otherwise(F.lit(0.0))
-    return per.join(spans, K).select(
-        *K,
-        "training_rows",
-        "first_date",
-        "last_date",
-        "slope",
-        levels.alias("levels"),
-        sigma.alias("sigma"),
-    )
+    return per.select(*products.columns, "slope", levels.alias("levels"), sigma.alias("sigma"))
+
+
+def fit_models(series: DataFrame, weekly: bool = True) -> DataFrame:
+    """Fit one model per product of ``series`` (columns K, ds, y).
+
+    Returns K, training_rows, first_date, last_date, slope, levels (seven weekday
+    levels, Monday first), sigma.  Without ``weekly`` the seven levels are equal,
+    which is the plain linear trend.  An unseen weekday takes the mean of the
+    fitted levels.
+    """
+    return _fit(_cells(series), weekly).drop("cells")
 
 
 def model_json(models: DataFrame) -> DataFrame:
@@ -143,23 +147,28 @@ def model_json(models: DataFrame) -> DataFrame:
     )
 
 
-def predict(models: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` to rows of ``dates`` (K, ds)."""
-    joined = dates.join(
-        models.select(*K, "first_date", "slope", "levels", "sigma"), K
-    )
-    yhat = F.element_at("levels", _weekday("ds") + 1) + F.col("slope") * F.datediff(
-        "ds", "first_date"
-    )
+def _yhat(ds) -> F.Column:
+    """The forecast for day ``ds`` of the model in the same row."""
+    return F.element_at("levels", _weekday(ds) + 1) + F.col("slope") * F.datediff(ds, "first_date")
+
+
+def _with_bounds(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of rows that hold a day ``ds`` and its model, with the forecast and its bounds."""
     half = F.lit(Z95) * F.col("sigma")
-    return joined.withColumn("yhat", yhat).select(
-        *[c for c in dates.columns],
+    return rows.withColumn("yhat", _yhat("ds")).select(
+        *columns,
         "yhat",
         (F.col("yhat") - half).alias("yhat_lower"),
         (F.col("yhat") + half).alias("yhat_upper"),
     )
 
 
+def predict(models: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add ``yhat``, ``yhat_lower`` and ``yhat_upper`` to rows of ``dates`` (K, ds)."""
+    joined = dates.join(models.select(*K, "first_date", "slope", "levels", "sigma"), K)
+    return _with_bounds(joined, dates.columns)
+
+
 def fit_metrics(series: DataFrame, models: DataFrame) -> DataFrame:
     """In-sample MAE and MAPE (percent, over rows with y != 0) of each model, unclipped."""
     scored = predict(models, series.select(*K, "ds", "y"))
@@ -173,10 +182,8 @@ def fit_metrics(series: DataFrame, models: DataFrame) -> DataFrame:
 
 def forecast_demand(models: DataFrame, days: int = 7) -> DataFrame:
     """Daily forecasts for the ``days`` days after each model's last training date."""
-    horizon = models.select(
-        *K, F.explode(F.sequence(F.lit(1), F.lit(days))).alias("h"), "last_date"
-    ).select(*K, F.date_add("last_date", F.col("h")).alias("ds"))
-    return predict(models, horizon).select(*K, "ds", "yhat", "yhat_lower", "yhat_upper")
+    ahead = models.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    return _with_bounds(ahead.withColumn("ds", F.date_add("last_date", F.col("h"))), [*K, "ds"])
 
 
 def forecast_points(forecast: DataFrame) -> DataFrame:
@@ -198,26 +205,26 @@ def holdout_backtest(series: DataFrame, test_rows: int = 7, min_rows: int = 21)
     """Hold out each product's last ``test_rows`` rows; score weekly and trend-only fits on them.
 
     Only products with at least ``min_rows`` rows take part.  The split is a
-    ``row_number`` per product over its daily rows.
+    ``row_number`` per product over its daily rows.  Both models come from the same sums, and
+    the few held-out rows travel with them, so the series is read and sorted once.
     """
-    counts = series.groupBy(*K).agg(F.count("*").alias("n"))
-    eligible = series.join(counts.where(F.col("n") >= min_rows), K)
-    w = Window.partitionBy(*K).orderBy(F.desc("ds"))
-    ranked = eligible.withColumn("rn", F.row_number().over(w))
-    train = ranked.where(F.col("rn") > test_rows).select(*K, "ds", "y")
-    test = ranked.where(F.col("rn") <= test_rows).select(*K, "ds", "y")
-    err = F.abs(F.col("y") - F.col("yhat"))
-    weekly = predict(fit_models(train, weekly=True), test).groupBy(*K).agg(
-        F.avg(err).alias("mae_weekly"), F.count("*").alias("test_rows")
-    )
-    trend = predict(fit_models(train, weekly=False), test).groupBy(*K).agg(
-        F.avg(err).alias("mae_trend")
-    )
-    sizes = counts.select(*K, (F.col("n") - test_rows).alias("train_rows"))
-    return weekly.join(trend, K).join(sizes, K).select(
+    w = Window.partitionBy(*K)
+    ranked = series.select(
+        *K, "ds", "y", F.count("*").over(w).alias("rows"), F.row_number().over(w.orderBy(F.desc("ds"))).alias("rn")
+    ).where(F.col("rows") >= min_rows)
+    held = F.collect_list(F.when(F.col("rn") <= test_rows, F.struct("ds", "y")))
+    split = _cells(ranked, F.col("rn") > test_rows, ("held", held))
+
+    def scored(rows: DataFrame, name: str, weekly: bool) -> DataFrame:
+        errors = F.transform("held", lambda r: F.abs(r["y"] - _yhat(r["ds"])))
+        mae = F.aggregate(errors, F.lit(0.0), lambda a, e: a + e) / F.size("held")
+        return _fit(rows, weekly).withColumn(name, mae).drop("slope", "levels", "sigma")
+
+    both = scored(scored(split, "mae_weekly", True), "mae_trend", False)
+    return both.select(
         *K,
-        "train_rows",
-        "test_rows",
+        F.col("training_rows").alias("train_rows"),
+        F.size("held").cast("bigint").alias("test_rows"),
         "mae_weekly",
         "mae_trend",
         F.when(F.col("mae_trend") != 0, F.col("mae_weekly") / F.col("mae_trend")).alias("ratio"),

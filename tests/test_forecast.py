@@ -179,3 +179,12 @@ def test_rolling_forecasts_equal_daily_refits(spark):
         assert {k for k in got if k[1] == day} == {k for k in want if k[1] == day}
     assert want and all(abs(got[k]["yhat"] - v) < 1e-9 for k, v in want.items())
     assert all(r["units_sold"] == sold.get(k, 0) and r["abs_error"] == abs(r["yhat"] - r["units_sold"]) for k, r in got.items())
+
+
+@pytest.mark.parametrize("step", [
+    fc.holdout_backtest,
+])
+def test_models_come_from_sums_without_joins(spark, capsys, step):
+    step(_series(spark, [5 + (i % 7) for i in range(28)])).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Join" not in plan
