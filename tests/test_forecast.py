@@ -183,6 +183,9 @@ def test_rolling_forecasts_equal_daily_refits(spark):
 
 @pytest.mark.parametrize("step", [
     fc.holdout_backtest,
+    lambda series: fc.forecast_demand(fc.fit_models(series)),
+    lambda series: fc.forecast_points(fc.forecast_demand(fc.fit_models(series), days=14)),
+    fc.fit_models,
 ])
 def test_models_come_from_sums_without_joins(spark, capsys, step):
     step(_series(spark, [5 + (i % 7) for i in range(28)])).explain()
