@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from larder.operators import features as feat
 from larder.operators import forecast as fc
 from larder.operators import changepoint, registry, restock, stock, warehouse
-from larder.workspace import run_dir
+from larder.workspace import materialize, run_dir
 from larder.schemas import K
 from larder.sources.tables import Tables
 
@@ -29,6 +29,11 @@ def series_of(spark: SparkSession, t: Tables) -> DataFrame:
     return fc.training_series(_stored_features(spark, t))
 
 
+def stored_models(spark: SparkSession, series: DataFrame) -> DataFrame:
+    """The models of ``series``, stored first: the steps that join them only read them back."""
+    return materialize(fc.fit_models(series), spark, "models")
+
+
 def feature_store(spark: SparkSession, root: str) -> DataFrame:
     """Store rolling features of active tenants partitioned by tenant and read them back."""
     return _stored_features(spark, Tables(spark, root))
@@ -74,7 +79,8 @@ def holdout_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _advice(spark: SparkSession, t: Tables, models: DataFrame) -> tuple[DataFrame, DataFrame]:
-    inventory = stock.current_inventory(t.products, t.ledger())
+    # Stored as well, since advice and fleet view both join it.
+    inventory = materialize(stock.current_inventory(t.products, t.ledger()), spark, "inventory")
     forecast = fc.forecast_demand(models, days=7)
     return inventory, restock.restock(forecast, inventory)
 
@@ -82,13 +88,13 @@ def _advice(spark: SparkSession, t: Tables, models: DataFrame) -> tuple[DataFram
 def restock_advice(spark: SparkSession, root: str) -> DataFrame:
     """Demand, safety stock, order quantity, days of cover and urgency per modelled product."""
     t = Tables(spark, root)
-    return _advice(spark, t, fc.fit_models(series_of(spark, t)))[1]
+    return _advice(spark, t, stored_models(spark, series_of(spark, t)))[1]
 
 
 def fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Every product by name with stock and restock advice."""
     t = Tables(spark, root)
-    inventory, advice = _advice(spark, t, fc.fit_models(series_of(spark, t)))
+    inventory, advice = _advice(spark, t, stored_models(spark, series_of(spark, t)))
     return restock.fleet_status(t.products, inventory, advice)
 
 
@@ -101,8 +107,8 @@ def _train(spark: SparkSession, t: Tables, registry_root: str) -> DataFrame:
     stored = _stored_features(spark, t)
     _report_skipped(spark, stored)
     series = fc.training_series(stored)
-    models = fc.fit_models(series)
-    metrics = fc.fit_metrics(series, models)
+    models = stored_models(spark, series)
+    metrics = materialize(fc.fit_metrics(series, models), spark, "metrics")
     return registry.register_models(spark, registry_root, models, metrics)
 
 

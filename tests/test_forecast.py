@@ -13,6 +13,7 @@ from larder.operators import features as feat
 from larder.operators import forecast as fc
 from larder.operators import reports
 from larder.operators import restock as rs
+from larder.plans import forecast_jobs
 
 D0 = dt.date(2026, 1, 5)  # a Monday
 K = ["organization_id", "product_id"]
@@ -191,3 +192,11 @@ def test_models_come_from_sums_without_joins(spark, capsys, step):
     step(_series(spark, [5 + (i % 7) for i in range(28)])).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and "Join" not in plan
+
+
+def test_stored_models_are_read_back_not_fitted_again(spark, capsys):
+    series = _series(spark, [5 + (i % 7) for i in range(28)])
+    models = forecast_jobs.stored_models(spark, series)
+    models.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert models.collect() == fc.fit_models(series).collect()
