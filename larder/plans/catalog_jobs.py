@@ -216,7 +216,7 @@ def draft_orders(spark: SparkSession, root: str) -> DataFrame:
     """One-line DRAFT orders for the recommended restock quantity of requested pairs."""
     t = Tables(spark, root)
     reqs = t.order_requests.where(F.col("action") == "DRAFT_FROM_FORECAST")
-    models = fc.fit_models(forecast_jobs.series_of(spark, t))
+    models = forecast_jobs.stored_models(spark, forecast_jobs.series_of(spark, t))
     inventory = stock.current_inventory(t.products, t.ledger())
     advice = restock.restock(fc.forecast_demand(models, days=7), inventory).select(
         "organization_id", "product_id", "recommended_order_qty"
