@@ -61,7 +61,7 @@ def dish_costs(spark: SparkSession, root: str) -> DataFrame:
 def reorder_dates(spark: SparkSession, root: str) -> DataFrame:
     """When each product runs out in the next 28 days, and by when to reorder it."""
     t = Tables(spark, root)
-    forecast = fc.forecast_demand(fc.fit_models(forecast_jobs.series_of(spark, t)), days=28)
+    forecast = fc.forecast_demand(forecast_jobs.stored_models(spark, forecast_jobs.series_of(spark, t)), days=28)
     return supply.reorder_dates(
         forecast, stock.current_inventory(t.products, t.ledger()), t.suppliers, t.purchase_orders, t.purchase_order_lines, t.audit_log
     )
