@@ -45,8 +45,11 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row() -> pa.RecordBatch:
         # Bytes of equal weight stand together, which makes them compress well.
-        packed = np.concatenate([*numbers, np.empty(0, np.uint32)]).view(np.uint8).reshape(-1, 4).T.tobytes()
-        values = [block, pack(word=pa.array(list(known), pa.string())), ids, sizes, pa.compress(packed, "zstd", asbytes=True)]
+        planes, end = np.empty((4, sum(sizes)), np.uint8), 0
+        for text in numbers:
+            planes[:, end : end + len(text)] = text.view(np.uint8).reshape(-1, 4).T
+            end += len(text)
+        values = [block, pack(word=pa.array(list(known), pa.string())), ids, sizes, pa.compress(planes.ravel(), "zstd", asbytes=True)]
         kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], ["block", "words", "doc_ids", "sizes", "numbers"])
 
@@ -91,17 +94,20 @@ def assemble(texts: pa.Table, coded: pa.Table) -> pa.Table:
         lengths = lengths[order]
         tokens = np.frombuffer(b"".join(unpack(ids)["id"].to_numpy().tobytes() for ids in coded["ids"].to_pylist()), "<u4")
     sizes = texts["sizes"].combine_chunks().flatten().to_numpy()
-    planes = pa.decompress(texts["numbers"][0].as_py(), 4 * int(sizes.sum()), "zstd", asbytes=True)
+    planes = pa.decompress(texts["numbers"][0].as_py(), 4 * int(sizes.sum()), "zstd")
     numbers = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
-    ends = np.cumsum(sizes)
-    out = []
-    for end, size in zip(ends.tolist(), sizes.tolist()):
-        at = numbers[end - size : end]
+    del planes
+    spans = [numbers[end - size : end] for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist())]
+    # All ids go straight into the column's own buffer: a block is never held twice.
+    ends = np.cumsum([0, *(int(lengths[at].sum()) for at in spans)])
+    ids = np.empty(ends[-1], "<u4")
+    for at, start, end in zip(spans, ends[:-1].tolist(), ends[1:].tolist()):
         length = lengths[at]
         # Positions count on within a word and jump to the start of the next.
         shift = np.repeat(starts[at] - np.cumsum(length) + length, length)
-        out.append(tokens[shift + np.arange(len(shift))].tobytes())
-    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": pa.array(out, pa.binary())})
+        ids[start:end] = tokens[shift + np.arange(len(shift))]
+    column = pa.Array.from_buffers(pa.large_binary(), len(spans), [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": column.cast(pa.binary())})
 
 
 def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
