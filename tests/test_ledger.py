@@ -219,3 +219,18 @@ def test_chunk_size_keeps_outcomes(spark, chunk_bits):
     )
     got = {r["seq"]: (r["status"], r["applied"]) for r in ledger.outcomes(lines, ["seq"]).collect()}
     assert got == model.apply_events_model(root)
+
+
+def test_marking_sure_requests_shuffles_the_lines_few_times(spark, monkeypatch):
+    """Each step of the marking starts from stored lines instead of computing them again."""
+    steps = {}
+    store = ledger.materialize
+
+    def stored(df, session, name):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        steps[name] = plan.count("Window") + plan.count("Join") + plan.count("Aggregate")
+        return store(df, session, name)
+
+    monkeypatch.setattr(ledger, "materialize", stored)
+    _apply(spark, [("a", 1, 7, "PURCHASE", 10)], [(7, "SALE", 8, "s1"), (7, "SALE", 1, "s1")], [7])
+    assert max(steps.values()) <= 8
