@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from larder import schemas
 from larder.operators import graph, ledger
 from larder.plans import ledger_jobs
 from tests import sequential_model as model
@@ -234,3 +236,17 @@ def test_marking_sure_requests_shuffles_the_lines_few_times(spark, monkeypatch):
     monkeypatch.setattr(ledger, "materialize", stored)
     _apply(spark, [("a", 1, 7, "PURCHASE", 10)], [(7, "SALE", 8, "s1"), (7, "SALE", 1, "s1")], [7])
     assert max(steps.values()) <= 8
+
+
+@pytest.mark.parametrize("lines_of", [ledger_jobs._csv_lines, ledger_jobs._webhook_lines])
+def test_imports_parse_their_input_once(spark, lines_of):
+    """The requests of an import are read back from storage, not parsed by every later step."""
+    # Made up for the test: one uploaded file and one delivery.
+    rows = {
+        "csv_uploads": [(1, 1, 1, T0, "a.csv", "sku,event_type,quantity,event_id\nSKU-7,SALE,1,s1\n")],
+        "webhook_deliveries": [(1, 1, T0, bytearray(b"{}"), "unsigned")],
+    }
+    tables = {name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in schemas.TABLES.items()}
+    requests, _ = lines_of(SimpleNamespace(spark=spark, **tables))
+    plan = requests._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
