@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.workspace import materialize
+
 BUCKETS = 4096
 
 
@@ -40,6 +42,10 @@ def kth_smallest(df: DataFrame, column: str, k: int, buckets: int = BUCKETS) ->
 
 
 def lower_median(df: DataFrame, column: str) -> int | None:
-    """The lower middle value of ``column`` (the median for an odd count), None without values."""
-    n = df.where(F.col(column).isNotNull()).count()
-    return kth_smallest(df, column, (n + 1) // 2) if n else None
+    """The lower middle value of ``column`` (the median for an odd count), None without values.
+
+    The values are stored first: each pass reads them back instead of computing ``df`` again.
+    """
+    values = materialize(df.select(column).where(F.col(column).isNotNull()), df.sparkSession, "median")
+    n = values.count()
+    return kth_smallest(values, column, (n + 1) // 2) if n else None

@@ -50,7 +50,9 @@ def refresh(store: TableStore, batch: str, products: DataFrame, since: int) -> N
     new = store.added("lake", since).select(*LAKE_COLUMNS)
     waiting = stored(store, "unmatched_events", LAKE_EVENTS.toDDL()).select(*LAKE_COLUMNS)
     staged = warehouse.stage_events(new.unionByName(waiting))
-    facts = materialize(warehouse.fact_events(staged, products), store.spark, "new-facts")
+    # Stored where the commit below leaves them, so that they are written once.
+    folder, columns = store.write("fact_inventory_events", warehouse.fact_events(staged, products))
+    facts = store.spark.read.schema(columns).parquet(folder)
     known = products.select(F.col("id").alias("product_id"), "organization_id")
     unmatched = staged.join(known, ["product_id", "organization_id"], "left_anti").select(*LAKE_COLUMNS)
     daily = feat.daily_features(facts)
@@ -62,7 +64,7 @@ def refresh(store: TableStore, batch: str, products: DataFrame, since: int) -> N
     before = stored(store, "inventory", "organization_id BIGINT, product_id BIGINT, quantity BIGINT")
     store.commit(
         batch,
-        append={"fact_inventory_events": facts},
+        written={"fact_inventory_events": (folder, columns)},
         replace={
             "dim_products": warehouse.dim_products(products), "dim_dates": warehouse.dim_dates(store.spark),
             "features": feat.rolling_demand(daily), "unmatched_events": unmatched, "inventory": stock.update_state(before, new),
